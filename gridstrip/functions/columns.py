@@ -64,3 +64,14 @@ def parse_mdy(text: Column | str) -> Column:
     t = F.trim(c(text))
     ok = t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
     return F.when(ok, F.try_to_timestamp(t, F.lit("M/d/yyyy")).cast("date"))
+
+
+def spread(df, *keys):
+    """Hash-partition ``df`` into the session's shuffle partition count.
+
+    Used before a row fan-out (one request becoming thousands of hours): an
+    explicit count keeps adaptive execution from coalescing the small input
+    back into one task, so the expansion runs on every core.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

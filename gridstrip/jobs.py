@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridstrip.functions.labels import MARKETS
-from gridstrip.operators import alerts, catalog, charges, energy, entitlements, headroom, uploads, versions
+from gridstrip.operators import (
+    alerts,
+    catalog,
+    charges,
+    charts,
+    energy,
+    entitlements,
+    headroom,
+    pricing,
+    uploads,
+    versions,
+)
+from gridstrip.plans import downloads
 from gridstrip.sources.tables import Store
 
 # Default "today" of the dashboard jobs: the last operating day of the store.
@@ -170,3 +182,93 @@ def entitlement_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     cat = entitlements.stored_rows(energy=s.energy_curves, charges=s.charge_curves)
     return entitlements.entitlement_gaps(cat, s.user_grants)
+
+
+def _valid_requests(s: Store) -> DataFrame:
+    return pricing.valid_requests(pricing.prepare_requests(s.price_requests))
+
+
+def prepare_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.prepare_requests(Store(spark, root).price_requests)
+
+
+def versions_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return versions.versions_as_of(_valid_requests(s), s.energy_curves, s.charge_curves, s.hourly_curves, s.factor_curves)
+
+
+def typical_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.typical_load(Store(spark, root).hourly_curves)
+
+
+def project_load_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return pricing.project_load(_valid_requests(s), s.hourly_curves, s.series_keys)
+
+
+def shape_energy_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return pricing.shape_energy(_valid_requests(s), s.energy_curves, s.hourly_curves, s.factor_curves, s.series_keys)
+
+
+def shape_nonenergy_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    req = _valid_requests(s)
+    load = pricing.project_load(req, s.hourly_curves, s.series_keys)
+    return pricing.shape_nonenergy(load, req, s.charge_curves)
+
+
+def shape_rec_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    req = _valid_requests(s)
+    load = pricing.project_load(req, s.hourly_curves, s.series_keys)
+    return pricing.shape_rec(load, req, s.charge_curves)
+
+
+def _hourly_prices(s: Store) -> DataFrame:
+    return pricing.price_contracts_hourly(
+        _valid_requests(s), s.energy_curves, s.charge_curves, s.hourly_curves, s.factor_curves, s.series_keys
+    )
+
+
+def price_contracts_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    return _hourly_prices(Store(spark, root)).drop(*pricing.ADDERS)
+
+
+def contract_price_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return pricing.contract_price(_hourly_prices(s), _valid_requests(s))
+
+
+def cost_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.cost_breakdown(_hourly_prices(Store(spark, root)))
+
+
+def curve_series_job(spark: SparkSession, root: str) -> DataFrame:
+    return charts.curve_series(Store(spark, root).energy_curves)
+
+
+def strip_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    return charts.strip_prices(curve_series_job(spark, root))
+
+
+def common_months_job(spark: SparkSession, root: str) -> DataFrame:
+    return charts.common_months(Store(spark, root).energy_curves)
+
+
+def compare_curves_job(spark: SparkSession, root: str) -> DataFrame:
+    return charts.compare_curves(Store(spark, root).energy_curves)
+
+
+def period_over_period_job(spark: SparkSession, root: str) -> DataFrame:
+    return charts.period_over_period(Store(spark, root).energy_curves)
+
+
+def download_energy_job(spark: SparkSession, root: str, as_of: str = "2026-06-01") -> DataFrame:
+    s = Store(spark, root)
+    return downloads.download_energy(s.energy_curves, s.user_accounts, s.user_grants, as_of)
+
+
+def download_nonenergy_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    s = Store(spark, root)
+    return downloads.download_nonenergy(s.charge_curves, s.user_accounts, s.user_grants, as_of)
