@@ -9,6 +9,7 @@ keyword defaults below; call the operators directly for other values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridstrip.functions.labels import MARKETS
 from gridstrip.operators import (
@@ -19,11 +20,13 @@ from gridstrip.operators import (
     energy,
     entitlements,
     headroom,
+    ingest,
     pricing,
     uploads,
     versions,
 )
 from gridstrip.plans import downloads
+from gridstrip.sources import sheets
 from gridstrip.sources.tables import Store
 
 # Default "today" of the dashboard jobs: the last operating day of the store.
@@ -272,3 +275,61 @@ def download_energy_job(spark: SparkSession, root: str, as_of: str = "2026-06-01
 def download_nonenergy_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     s = Store(spark, root)
     return downloads.download_nonenergy(s.charge_curves, s.user_accounts, s.user_grants, as_of)
+
+
+def admit_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return versions.admit_versions(uploads.file_manifest(s.file_arrivals), s.file_arrivals)
+
+
+def scan_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.scan_sheets(Store(spark, root).sheet_lines)
+
+
+def ingest_energy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.ingest_energy_sheets(s.file_arrivals, s.sheet_lines, s.energy_curves)
+
+
+def ingest_nonenergy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.ingest_nonenergy_sheets(s.file_arrivals, s.sheet_lines, s.charge_curves)
+
+
+def ingest_rec_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.ingest_rec_sheets(s.file_arrivals, s.sheet_lines, s.charge_curves)
+
+
+def ingest_ptc_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.ingest_ptc_sheets(s.file_arrivals, s.sheet_lines, s.tariff_curves)
+
+
+def ingest_matrix_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.ingest_matrix_sheets(s.file_arrivals, s.sheet_lines, s.matrix_offers)
+
+
+def ingest_hourly_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.ingest_hourly_sheets(s.file_arrivals, s.sheet_lines, s.series_keys, s.hourly_curves, s.factor_curves)
+
+
+def ingest_line_losses_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.ingest_line_losses(s.file_arrivals, s.sheet_lines, s.series_keys, s.factor_curves)
+
+
+def quarantine_files_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return ingest.quarantine_files(s.file_arrivals, s.sheet_lines)
+
+
+def profile_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    files = uploads.file_manifest(s.file_arrivals).where(
+        F.col("valid") & F.col("family").isin("energy", "nonenergy", "rec", "ptc", "matrix")
+    ).join(s.sheet_lines.select("file_id").distinct(), "file_id", "left_semi")
+    cells = sheets.sheet_cells(s.sheet_lines.join(files.select("file_id"), "file_id", "left_semi"))
+    return sheets.profile_sheets(cells, files)

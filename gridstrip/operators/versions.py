@@ -237,3 +237,76 @@ def versions_as_of(
     return joined.groupBy(*[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.family").alias("family")).agg(
         F.max("v.curvestart").alias("version")
     )
+
+
+def admission_verdicts(files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Admission verdict of every file, replaying arrivals in order per family, market and day.
+
+    ``files`` holds file_id, family, market, curvestart, cob and arrived_at;
+    ``stored`` (family, market, curvestart, cob) is the state before the
+    first arrival.  Tests, in order: ``duplicate`` (stamp equals the current
+    version), ``cob_locked`` (energy, a COB version accepted that day),
+    ``stale`` (current is newer), ``insert`` (first of the day), else
+    ``supersede``.
+
+    Without recursion: before the day is COB-locked the current version is
+    the running maximum of earlier stamps, so a file is accepted exactly when
+    it beats that maximum.  The first accepted energy COB file locks the day;
+    after it only its own stamp is a duplicate and everything else is locked.
+    Windows run per (family, market, day) over files, not curve rows.
+    """
+    part = ["family", "market", "operating_day"]
+    f = files.withColumn("operating_day", operating_day("curvestart"))
+    energy_cob = F.coalesce(F.col("cob") & (F.col("family") == "energy"), F.lit(False))
+    if stored is not None:
+        init = stored.withColumn("operating_day", operating_day("curvestart")).groupBy(*part).agg(
+            F.max("curvestart").alias("_init_max"),
+            F.bool_or(F.coalesce(F.col("cob") & (F.col("family") == "energy"), F.lit(False))).alias("_init_lock"),
+        )
+        f = f.join(init, part, "left")
+    else:
+        f = f.withColumn("_init_max", F.lit(None).cast("timestamp_ntz")).withColumn("_init_lock", F.lit(False))
+    f = f.withColumn("_init_lock", F.coalesce(F.col("_init_lock"), F.lit(False)))
+    w = Window.partitionBy(*part).orderBy("arrived_at", "file_id")
+    wp = Window.partitionBy(*part)
+    prev = F.greatest(
+        F.max("curvestart").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.col("_init_max")
+    )
+    f = f.withColumn("_pos", F.row_number().over(w)).withColumn("_prev", prev)
+    cand = F.col("_prev").isNull() | (F.col("curvestart") > F.col("_prev"))
+    f = f.withColumn("_lock", F.min(F.when(cand & energy_cob, F.struct(F.col("_pos").alias("p"), F.col("curvestart").alias("s")))).over(wp))
+    locked = F.col("_init_lock") | F.coalesce(F.col("_lock.p") < F.col("_pos"), F.lit(False))
+    lock_stamp = F.when(F.col("_init_lock"), F.col("_init_max")).otherwise(F.col("_lock.s"))
+    verdict = (
+        F.when(locked & (F.col("curvestart") == lock_stamp), F.lit("duplicate"))
+        .when(locked, F.lit("cob_locked"))
+        .when(F.col("curvestart") == F.col("_prev"), F.lit("duplicate"))
+        .when(F.col("curvestart") < F.col("_prev"), F.lit("stale"))
+        .when(F.col("_prev").isNull(), F.lit("insert"))
+        .otherwise(F.lit("supersede"))
+    )
+    return f.withColumn("verdict", verdict).drop("_init_max", "_init_lock", "_pos", "_prev", "_lock")
+
+
+ACCEPTED = ["insert", "supersede"]
+
+
+def admit_versions(manifest: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Verdict of every logged file, replaying the whole log from an empty state.
+
+    ``manifest`` is the file manifest of ``arrivals``; unparsable names are
+    ``rejected``.  The COB flag only counts for energy.
+    """
+    m = manifest.join(arrivals.select("file_id", "arrived_at"), "file_id")
+    good = m.where(F.col("valid")).withColumn("cob", F.col("cob") & (F.col("family") == "energy"))
+    judged = admission_verdicts(good.select("file_id", "family", "market", "curvestart", "cob", "arrived_at"))
+    bad = m.where(~F.col("valid")).select(
+        "file_id",
+        F.lit(None).cast("string").alias("family"),
+        F.lit(None).cast("string").alias("market"),
+        F.lit(None).cast("date").alias("operating_day"),
+        F.lit(None).cast("timestamp_ntz").alias("curvestart"),
+        F.lit(False).alias("cob"),
+        F.lit("rejected").alias("verdict"),
+    )
+    return judged.select("file_id", "family", "market", "operating_day", "curvestart", "cob", "verdict").unionByName(bad)

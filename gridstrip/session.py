@@ -26,6 +26,7 @@ JOB_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -57,6 +58,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def _ensure_context_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoint directory at the session's setting."""
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds many branches of a plan (the
+    cell table of a landing batch, the per-request pricing context): each
+    branch then reads the written copy instead of re-deriving it, the plan
+    stays small, and a lost executor does not force recomputation from the
+    raw input.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    _ensure_context_dir(spark)
+    return df.checkpoint(eager=True)
