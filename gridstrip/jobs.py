@@ -22,11 +22,12 @@ from gridstrip.operators import (
     headroom,
     ingest,
     pricing,
+    reshape,
     uploads,
     versions,
 )
-from gridstrip.plans import downloads
-from gridstrip.sources import sheets
+from gridstrip.plans import downloads, views
+from gridstrip.sources import exports, sheets
 from gridstrip.sources.tables import Store
 
 # Default "today" of the dashboard jobs: the last operating day of the store.
@@ -333,3 +334,62 @@ def profile_sheets_job(spark: SparkSession, root: str) -> DataFrame:
     ).join(s.sheet_lines.select("file_id").distinct(), "file_id", "left_semi")
     cells = sheets.sheet_cells(s.sheet_lines.join(files.select("file_id"), "file_id", "left_semi"))
     return sheets.profile_sheets(cells, files)
+
+
+def pivot_curves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Wide sheet rows of every family: stored monthly curves and hourly facts."""
+    s = Store(spark, root)
+    monthly = entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves)
+    month_rows = reshape.pivot_curves(monthly, ["family", "market", "curvestart", "month"])
+    facts = s.hourly_curves.select("family", "market", "curvestart", "series_id", "delivery_date", "he", "data").unionByName(
+        s.factor_curves.select(
+            "family", "market", "curvestart", "series_id", F.lit(None).cast("date").alias("delivery_date"), "he", "data"
+        )
+    )
+    hour_rows = reshape.pivot_hourly(facts, s.series_keys)
+    return month_rows.unionByName(hour_rows, allowMissingColumns=True)
+
+
+def pivot_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    return reshape.pivot_matrix(Store(spark, root).matrix_offers)
+
+
+def export_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows of every monthly family and the catalogued hourly facts, as export records."""
+    s = Store(spark, root)
+    monthly = energy.only_current(entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers), ("family", "market"))
+    hourly = catalog.attach_series(s.hourly_curves, s.factor_curves, s.series_keys).drop("series_family")
+    return exports.export_records(monthly.unionByName(hourly, allowMissingColumns=True))
+
+
+def export_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of one wide CSV per family and market for the current monthly versions."""
+    s = Store(spark, root)
+    monthly = energy.only_current(entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves), ("family", "market"))
+    return exports.sheet_lines(monthly, ["curvestart", "month"], footer="Prices in $/MWh unless labelled otherwise.")
+
+
+def download_curves_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    s = Store(spark, root)
+    return views.download_curves(
+        s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers, _all_versions(s), s.user_accounts, s.user_grants, as_of
+    )
+
+
+def price_request_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return views.price_request_batch(s.price_requests, s.energy_curves, s.charge_curves, s.hourly_curves, s.factor_curves, s.series_keys)
+
+
+def headroom_heatmap_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return views.headroom_heatmap(s.matrix_offers, s.tariff_curves)
+
+
+def curve_comparison_view_job(spark: SparkSession, root: str) -> DataFrame:
+    return views.curve_comparison_view(Store(spark, root).energy_curves)
+
+
+def home_dashboard_job(spark: SparkSession, root: str, today: str = AS_OF) -> DataFrame:
+    s = Store(spark, root)
+    return views.home_dashboard(s.energy_curves, s.matrix_offers, s.tariff_curves, s.user_accounts, s.user_grants, today)
