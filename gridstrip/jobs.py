@@ -8,6 +8,8 @@ keyword defaults below; call the operators directly for other values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ from gridstrip.operators import (
 )
 from gridstrip.plans import downloads, views
 from gridstrip.sources import exports, sheets
-from gridstrip.sources.tables import Store
+from gridstrip.session import scratch_path
+from gridstrip.sources.tables import Store, table_path
+from gridstrip.streaming import jobs as streams
 
 # Default "today" of the dashboard jobs: the last operating day of the store.
 AS_OF = "2026-06-30"
@@ -393,3 +397,27 @@ def curve_comparison_view_job(spark: SparkSession, root: str) -> DataFrame:
 def home_dashboard_job(spark: SparkSession, root: str, today: str = AS_OF) -> DataFrame:
     s = Store(spark, root)
     return views.home_dashboard(s.energy_curves, s.matrix_offers, s.tariff_curves, s.user_accounts, s.user_grants, today)
+
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = scratch_path(spark, name, uuid.uuid4().hex)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def headroom_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the headroom stream over the store's offer table and return its log of versions done."""
+    s = Store(spark, root)
+    out, ckpt = _stream_run(spark, "headroom-stream")
+    streams.run_headroom_stream(spark, table_path(root, "matrix_offers"), s.tariff_curves, out, ckpt)
+    return streams.read_headroom_log(spark, out)
+
+
+def ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run landing as a stream over the store's upload log and return the arrival log."""
+    s = Store(spark, root)
+    out, ckpt = _stream_run(spark, "ingest-stream")
+    stored = ingest.store_versions(
+        s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers, s.hourly_curves, s.factor_curves
+    )
+    streams.run_ingest_stream(spark, table_path(root, "file_arrivals"), s.sheet_lines, stored, out, ckpt)
+    return streams.read_arrival_log(spark, out)

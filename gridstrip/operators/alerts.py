@@ -66,10 +66,16 @@ def location_label() -> Column:
     return F.concat(F.col("control_area"), F.lit(", "), F.col("load_zone"), F.lit(" ("), F.col("strip"), F.lit(")"))
 
 
-def price_moves(energy: DataFrame) -> DataFrame:
-    """New minus old 5x16 price per version, month and watched series."""
+def price_moves(energy: DataFrame, bases: DataFrame | None = None) -> DataFrame:
+    """New minus old 5x16 price per version, month and watched series.
+
+    ``bases`` (market, curvestart, base_version, ...) overrides the default
+    base of each version; extra columns of it are carried to the output.
+    """
     points = watched_points(energy)
-    bases = base_versions(energy)
+    if bases is None:
+        bases = base_versions(energy)
+    carry = [c for c in bases.columns if c not in ("market", "curvestart", "base_version")]
     new = points.join(bases, on=["market", "curvestart"], how="inner").alias("n")
     old = points.alias("o")
     cond = (
@@ -84,6 +90,7 @@ def price_moves(energy: DataFrame) -> DataFrame:
         F.col("n.market").alias("market"),
         F.col("n.curvestart").alias("curvestart"),
         F.col("n.base_version").alias("base_version"),
+        *[F.col(f"n.{c}").alias(c) for c in carry],
         F.col("n.month").alias("month"),
         *[F.col(f"n.{c}").alias(c) for c in D9],
         F.concat(
