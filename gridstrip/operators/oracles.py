@@ -16,6 +16,12 @@ ORACLE_FILES = {
     "version_history": "version_history.sql",
     "operating_days": "operating_days.sql",
     "cob_availability": "cob_availability.sql",
+    "version_timeline": "version_timeline.sql",
+    "resolve_query_dates": "resolve_query_dates.sql",
+    "recent_uploads": "recent_uploads.sql",
+    "typical_load": "typical_load.sql",
+    "compute_headroom": "compute_headroom.sql",
+    "price_moves": "price_moves.sql",
 }
 
 
