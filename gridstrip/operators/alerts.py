@@ -162,6 +162,17 @@ def _global_top(alerts: DataFrame, k: int) -> DataFrame:
     return alerts.orderBy(F.col("pct").desc_nulls_last(), F.col("location").asc()).limit(k)
 
 
+def _audience_rows(users: DataFrame, top: DataFrame, audience: str) -> DataFrame:
+    """(user, alert) for users who see every alert.
+
+    Their list is the same top-k for all of them, so the top-k is tagged with
+    the audience and joined on it: an equi-join whose alert side holds at
+    most k rows and is broadcast.
+    """
+    tagged = F.broadcast(top.withColumn("_audience", F.lit(audience)))
+    return users.withColumn("_audience", F.lit(audience)).join(tagged, "_audience").drop("_audience")
+
+
 def _granted_alerts(alerts: DataFrame, grants: DataFrame, users: DataFrame) -> DataFrame:
     """(user, alert) pairs where a 5x16 energy grant names the alert's market and zone."""
     g = (
@@ -185,8 +196,7 @@ def top_movers(
     today_alerts = todays_prompt_alerts(alerts, today)
     admins = accounts.where(F.col("role") == "admin").select("user_name")
     regular = accounts.where((F.col("role") != "admin") & F.col("enabled")).select("user_name")
-    top = F.broadcast(_global_top(today_alerts, k))
-    admin_rows = admins.join(top, how="cross")
+    admin_rows = _audience_rows(admins, _global_top(today_alerts, k), "admin")
     user_rows = _granted_alerts(today_alerts, grants, regular)
     cols = ["user_name", "location", "market", "curvestart", "shift", "pct", "direction"]
     visible = admin_rows.select(*cols).unionByName(user_rows.select(*cols))
@@ -209,8 +219,7 @@ def alert_digests(
     enabled = accounts.where(F.col("enabled"))
     full = enabled.where(F.col("role") != "readonly").select("user_name")
     readonly = enabled.where(F.col("role") == "readonly").select("user_name")
-    top = F.broadcast(_global_top(today_alerts, k))
-    full_rows = full.join(top, how="cross")
+    full_rows = _audience_rows(full, _global_top(today_alerts, k), "all")
     ro_rows = _granted_alerts(today_alerts, grants, readonly)
     cols = ["user_name", "location", "market", "shift", "pct", "direction"]
     visible = full_rows.select(*cols).unionByName(ro_rows.select(*cols))

@@ -22,6 +22,9 @@ ORACLE_FILES = {
     "typical_load": "typical_load.sql",
     "compute_headroom": "compute_headroom.sql",
     "price_moves": "price_moves.sql",
+    "select_curves": "select_curves.sql",
+    "attach_series": "attach_series.sql",
+    "series_catalog": "series_catalog.sql",
 }
 
 
