@@ -25,9 +25,27 @@ ORACLE_FILES = {
     "select_curves": "select_curves.sql",
     "attach_series": "attach_series.sql",
     "series_catalog": "series_catalog.sql",
+    "convert_units": "convert_units.sql",
+    "latest_headroom": "latest_headroom.sql",
+    "price_alerts": "price_alerts.sql",
 }
 
+# Statements built on another one: placeholder -> the statement it stands for.
+INCLUDES = {
+    "__COMPUTE_HEADROOM__": "compute_headroom.sql",
+    "__PRICE_MOVES__": "price_moves.sql",
+}
 
-def oracle_sql(name: str) -> str:
-    with open(os.path.join(HERE, ORACLE_FILES[name])) as f:
+
+def _read(file: str) -> str:
+    with open(os.path.join(HERE, file)) as f:
         return f.read()
+
+
+def oracle_sql(name: str) -> str:
+    sql = _read(ORACLE_FILES[name])
+    for mark, file in INCLUDES.items():
+        if mark in sql:
+            body = "\n".join(line for line in _read(file).splitlines() if not line.startswith("--"))
+            sql = sql.replace(mark, body)
+    return sql
