@@ -28,10 +28,13 @@ ORACLE_FILES = {
     "convert_units": "convert_units.sql",
     "latest_headroom": "latest_headroom.sql",
     "price_alerts": "price_alerts.sql",
+    "normalize_nonenergy": "normalize_nonenergy.sql",
+    "headroom_by_state": "headroom_by_state.sql",
 }
 
 # Statements built on another one: placeholder -> the statement it stands for.
 INCLUDES = {
+    "__LATEST_HEADROOM__": "latest_headroom.sql",
     "__COMPUTE_HEADROOM__": "compute_headroom.sql",
     "__PRICE_MOVES__": "price_moves.sql",
 }
