@@ -30,6 +30,8 @@ ORACLE_FILES = {
     "price_alerts": "price_alerts.sql",
     "normalize_nonenergy": "normalize_nonenergy.sql",
     "headroom_by_state": "headroom_by_state.sql",
+    "prepare_requests": "prepare_requests.sql",
+    "file_manifest": "file_manifest.sql",
 }
 
 # Statements built on another one: placeholder -> the statement it stands for.
