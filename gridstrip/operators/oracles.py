@@ -32,6 +32,7 @@ ORACLE_FILES = {
     "headroom_by_state": "headroom_by_state.sql",
     "prepare_requests": "prepare_requests.sql",
     "file_manifest": "file_manifest.sql",
+    "apply_entitlements": "apply_entitlements.sql",
 }
 
 # Statements built on another one: placeholder -> the statement it stands for.
