@@ -33,10 +33,13 @@ ORACLE_FILES = {
     "prepare_requests": "prepare_requests.sql",
     "file_manifest": "file_manifest.sql",
     "apply_entitlements": "apply_entitlements.sql",
+    "top_movers": "top_movers.sql",
+    "send_alert_digests": "send_alert_digests.sql",
 }
 
 # Statements built on another one: placeholder -> the statement it stands for.
 INCLUDES = {
+    "__PRICE_ALERTS__": "price_alerts.sql",
     "__LATEST_HEADROOM__": "latest_headroom.sql",
     "__COMPUTE_HEADROOM__": "compute_headroom.sql",
     "__PRICE_MOVES__": "price_moves.sql",
