@@ -35,10 +35,13 @@ ORACLE_FILES = {
     "apply_entitlements": "apply_entitlements.sql",
     "top_movers": "top_movers.sql",
     "send_alert_digests": "send_alert_digests.sql",
+    "upload_audit": "upload_audit.sql",
+    "extract_curves": "extract_curves.sql",
 }
 
 # Statements built on another one: placeholder -> the statement it stands for.
 INCLUDES = {
+    "__AROUND_THE_CLOCK__": "around_the_clock.sql",
     "__PRICE_ALERTS__": "price_alerts.sql",
     "__LATEST_HEADROOM__": "latest_headroom.sql",
     "__COMPUTE_HEADROOM__": "compute_headroom.sql",
