@@ -16,7 +16,7 @@ DAY = dt.datetime(2026, 6, 1)
 
 
 def serial_replay(files, stored=()):
-    """One file at a time, as the upload service judged them."""
+    """Brute-force admission: one file at a time, in arrival order."""
     state = {}
     for fam, mkt, cs, cob in stored:
         key = (fam, mkt, cs.date())
