@@ -37,10 +37,12 @@ ORACLE_FILES = {
     "send_alert_digests": "send_alert_digests.sql",
     "upload_audit": "upload_audit.sql",
     "extract_curves": "extract_curves.sql",
+    "state_spread": "state_spread.sql",
 }
 
 # Statements built on another one: placeholder -> the statement it stands for.
 INCLUDES = {
+    "__HEADROOM_BY_STATE__": "headroom_by_state.sql",
     "__AROUND_THE_CLOCK__": "around_the_clock.sql",
     "__PRICE_ALERTS__": "price_alerts.sql",
     "__LATEST_HEADROOM__": "latest_headroom.sql",
