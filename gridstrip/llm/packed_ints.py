@@ -75,9 +75,11 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = np.zeros(takes.sum(), np.uint64)
     for j, (width, count) in enumerate(zip(WIDTHS.tolist(), COUNTS.tolist())):
         own = chosen == j
-        shifts = (np.arange(count) * width).astype(np.uint64)
-        packed = np.bitwise_or.reduce(flat[at[own][:, None] + np.arange(count)] << shifts, axis=1) if own.any() else np.empty(0, np.uint64)
-        words[place[own]] = packed | np.uint64((j + 2) << 60)
+        start = at[own]
+        packed = np.full(len(start), (j + 2) << 60, np.uint64)
+        for i in range(count if len(start) else 0):
+            packed |= flat[start + i] << np.uint64(i * width)
+        words[place[own]] = packed
     own = chosen == ESCAPE
     words[place[own]] = flat[at[own]] >> np.uint64(32)
     words[place[own] + 1] = (flat[at[own]] & np.uint64(0xFFFFFFFF)) | np.uint64(1 << 60)
@@ -95,8 +97,9 @@ def unpack(words: np.ndarray, per_block: np.ndarray, n: int) -> np.ndarray:
     out = np.zeros(len(per_block) * (BLOCK + PAD), np.uint64)
     for j, (width, count) in enumerate(zip(WIDTHS.tolist(), COUNTS.tolist())):
         own = selector == j + 2
-        shifts = (np.arange(count) * width).astype(np.uint64)
-        out[at[own][:, None] + np.arange(count)] = (words[own][:, None] >> shifts) & np.uint64((1 << width) - 1)
+        packed, start = words[own], at[own]
+        for i in range(count if len(start) else 0):
+            out[start + i] = (packed >> np.uint64(i * width)) & np.uint64((1 << width) - 1)
     low = np.flatnonzero(selector == 1)
     out[at[low]] = (words[low - 1] << np.uint64(32)) | (words[low] & np.uint64(0xFFFFFFFF))
     return out.reshape(-1, BLOCK + PAD)[:, :BLOCK].ravel()[:n]

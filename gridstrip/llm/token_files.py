@@ -28,7 +28,7 @@ from gridstrip.llm.words import TextEncoder
 
 MAGIC = b"TOKENS8B"
 #: Ids that are packed or unpacked at once.
-CHUNK = 1024 * BLOCK
+CHUNK = 256 * BLOCK
 #: Encoders of this Python worker by tokenizer file; later tasks reuse known words.
 _encoders: dict[str, TextEncoder] = {}
 
