@@ -51,10 +51,9 @@ def split_directory(counts: dict[int, int], bits: int, capacity: int) -> list[tu
 def write_index(keys: DataFrame, bucket_keys: int = BUCKET_KEYS, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Write distinct ``key`` rows as bucket files and return the index (key, bucket)."""
     spark = keys.sparkSession
-    slot = lambda bits: F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
-    n = keys.count()
-    bits = min(max_depth, max(0, (4 * n // bucket_keys).bit_length()))
-    counts = {r["slot"]: r["count"] for r in keys.groupBy(slot(bits).alias("slot")).count().collect()} if bits else {0: n}
+    bits = min(max_depth, max(1, (4 * keys.count() // bucket_keys).bit_length()))
+    slot = F.shiftrightunsigned("key", 64 - bits).cast("int").alias("slot")
+    counts = {r["slot"]: r["count"] for r in keys.groupBy(slot).count().collect()}
     directory = [
         (s, (1 << depth) + prefix)
         for depth, prefix in split_directory(counts, bits, bucket_keys)
@@ -62,7 +61,7 @@ def write_index(keys: DataFrame, bucket_keys: int = BUCKET_KEYS, max_depth: int
     ]
     # At most 2^max_depth rows of two integers.
     slots = F.broadcast(spark.createDataFrame(directory, "slot int, bucket int"))
-    owned = keys.withColumn("slot", slot(bits)).join(slots, "slot").drop("slot")
+    owned = keys.select("key", slot).join(slots, "slot").drop("slot")
     path = fresh_path(spark, "hash-index")
     owned.repartition("bucket").write.partitionBy("bucket").parquet(path)
     return spark.read.schema("key long, bucket int").parquet(path)

@@ -47,11 +47,10 @@ def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None, sm
     else:
         given = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in weights.items()], "_name string, weight double")
         wanted = sizes.join(given, F.col("_source").cast("string").eqNullSafe(F.col("_name")), "left").fillna(0.0, ["weight"])
-    totals = wanted.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    share = F.col("weight") / F.when(F.col("all_weight") > 0, F.col("all_weight"))
-    rate = F.when(F.col("size") > 0, F.coalesce(share, F.lit(0.0)) * F.col("all_size") / F.col("size")).otherwise(0.0)
-    # One row of totals meets one row per source.
-    rates = wanted.join(F.broadcast(totals)).select("_source", rate.alias("rate"))
+    wanted = stored(wanted, "source-weights")
+    all_size, all_weight = wanted.agg(F.sum("size"), F.sum("weight")).first()
+    scale = all_size / all_weight if all_weight else 0.0
+    rates = wanted.select("_source", (F.col("weight") * scale / F.col("size")).alias("rate"))
     whole = F.when(F.col("rate") > LARGEST_MEAN, F.floor("rate")).otherwise(0)
     return rates.withColumn("_whole", whole.cast("int")).withColumn("_steps", poisson_steps(F.col("rate") - F.col("_whole")))
 
