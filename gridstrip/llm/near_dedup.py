@@ -5,10 +5,12 @@
 2. Classes that agree in a band of registers share a bucket.  Instead of all
    pairs of a bucket, its members are compared with a few hubs, the same ones
    in all buckets that hold them; most groups of copies connect that way.
-3. Only buckets whose members are still in different components go on, first
-   with further hubs, then with every pair of members from different
-   components.  So no link is lost, and a large group of copies never meets
-   itself pair by pair.
+3. Only buckets whose members are still in different components go on, with
+   the pairs across components that can still reach the threshold.  What a text
+   has in common with any other is bounded by its shingles that others have
+   too, so texts with many edits of their own meet few partners.
+
+No link is lost, and a large group of copies never meets itself pair by pair.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from gridstrip.llm import set_sketch as sketch
 from gridstrip.llm.components import components
 from gridstrip.llm.storage import stored
 
-#: Hubs per bucket in each round before all pairs across components.
-HUBS = (2, 6)
+#: Set sizes whose logarithms to this base have the same integer part are compared.
+SIZE_STEP = 1.05
 #: Pairs whose likely similarity is this far below the threshold are not compared in full: six standard errors.
 MARGIN = 0.2
 
@@ -70,18 +72,48 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(good))
 
 
-def hub_pairs(buckets: DataFrame, hubs: int, seed: int) -> DataFrame:
-    """Pairs (a, b) of each member with the bucket's hubs: those first in ``hubs`` seeded orders."""
-    order = lambda k: F.min(F.struct(F.xxhash64(F.lit(seed + k), "id"), "id"))["id"]
-    chosen = buckets.groupBy("bucket").agg(F.array_distinct(F.array(*(order(k) for k in range(hubs)))).alias("hubs"))
-    pairs = buckets.join(chosen, "bucket").select("id", F.explode("hubs").alias("hub")).filter("id <> hub")
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of a set."""
+    for batch in batches:
+        for doc_id, items in zip(batch.column("id").to_pylist(), batch.column("items").to_pylist()):
+            own = np.frombuffer(items, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc_id)), pa.array(own)], ["id", "item"])
+
+
+def hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member with its bucket's hub, the member that meets most others in all buckets.
+
+    The text that copies were made from agrees with them more often than they
+    agree with each other, so it comes out as the hub.
+    """
+    sizes = buckets.groupBy("bucket").count()
+    met = buckets.join(sizes, "bucket").groupBy("id").agg(F.sum("count").alias("met"))
+    hubs = buckets.join(met, "id").groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "id"))["id"].alias("hub"))
+    pairs = buckets.join(hubs, "bucket").filter("id <> hub")
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def crossing_pairs(buckets: DataFrame) -> DataFrame:
-    """All pairs (a, b) in a bucket from different components."""
-    left, right = (buckets.select("bucket", F.col("id").alias(i), F.col("component").alias(c)) for i, c in (("a", "ca"), ("b", "cb")))
-    return left.join(right, "bucket").filter("a < b and ca <> cb").select("a", "b").distinct()
+def crossing_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in a bucket from different components that may share ``percent`` of their union.
+
+    ``common`` counts a set's shingles that another set has too.  Two sets of n
+    and m shingles need (n + m) * percent / (100 + percent) in common, so each
+    set only meets sizes that its ``common`` allows.
+    """
+    own = sets.join(buckets.select("id").distinct(), "id", "left_semi")
+    items = own.mapInArrow(_items, "id long, item long")
+    single = items.groupBy("item").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("single"))
+    n = (F.octet_length("items") / 8).cast("long")
+    sized = stored(own.select("id", n.alias("n")).join(single, "id", "left").select("id", "n", (F.col("n") - F.coalesce("single", F.lit(0))).alias("common")), "set-sizes")
+    members = buckets.join(sized, "id")
+    least, most = F.col("n") * percent / 100, F.col("common") * (100 + percent) / percent - F.col("n")
+    step = lambda x: F.floor(F.log(x) / float(np.log(SIZE_STEP)))
+    reach = members.filter(most >= least).withColumn("size", F.explode(F.sequence(step(least * (1 - 1e-9)), step(most * (1 + 1e-9)))))
+    left = reach.select("bucket", "size", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "common")))
+    right = members.filter(most >= least).select("bucket", step(F.col("n")).alias("size"), *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "common")))
+    enough = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    pairs = left.join(right, ["bucket", "size"]).filter((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & enough)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
 def near_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,21 +142,13 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
         side = lambda x: sets.select(F.col("id").alias(x), F.col("items").alias(f"items_{x}"), F.col("registers").alias(f"registers_{x}"))
         return stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"), "near-links")
 
-    links = confirmed(hub_pairs(buckets, HUBS[0], 0))
-    for step in (*HUBS[1:], None):
-        groups = components(links)
-        labelled = buckets.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("bucket")
-        buckets = stored(labelled.join(mixed, "bucket", "left_semi"), "mixed-buckets")
-        if buckets.isEmpty():
-            break
-        more = confirmed(hub_pairs(buckets, step, 100) if step else crossing_pairs(buckets))
-        buckets = buckets.drop("component")
-        if more.isEmpty():
-            continue
-        links = links.union(more)
-        if step is None:
-            groups = components(links)
+    links = confirmed(hub_pairs(buckets))
+    groups = components(links)
+    labelled = buckets.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("bucket")
+    more = confirmed(crossing_pairs(stored(labelled.join(mixed, "bucket", "left_semi"), "mixed-buckets"), sets, percent))
+    if not more.isEmpty():
+        groups = components(links.union(more))
     rooted = classes.select("digest", "first").join(groups, F.col("first") == F.col("id"), "left").select("digest", F.coalesce("component", "first").alias("component"))
     return found.join(rooted, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
