@@ -12,18 +12,17 @@ numbers of ids, blocks and documents and the magic.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstrip.llm.packed_ints import BLOCK, pack, unpack
+from gridstrip.llm.storage import file_system
 from gridstrip.llm.words import TextEncoder
 
 MAGIC = b"TOKENS8B"
@@ -33,13 +32,6 @@ CHUNK = 256 * BLOCK
 _encoders: dict[str, TextEncoder] = {}
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop path, and the path in it."""
-    if path.startswith("/"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
-
-
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int | None) -> Iterator[pa.RecordBatch]:
     """Encode one range of documents into a file and return its manifest row.
 
