@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstrip.llm import chunk_dedup, exact_dedup, language_id, line_runs, mixing, near_dedup, quality_rules, token_files, word_table
+from gridstrip.llm import chunk_dedup, exact_dedup, language_id, line_runs, mixing, near_dedup, quality_rules, suffix_dedup, token_files, word_table
 from gridstrip.llm.storage import fresh_path
 
 #: Ends each document in token files.
@@ -83,3 +83,10 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the equal one that stays."""
     return exact_dedup.find_copies(documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its 400-byte strings that start elsewhere too."""
+    cut = suffix_dedup.cut_repeated_bytes(documents(spark, folder), length=400)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
