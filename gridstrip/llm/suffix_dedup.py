@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,8 +86,9 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
                     "part": pa.array([part], pa.int32()),
                     "shared": pa.array([shared], pa.list_(pa.int32())),
                     "sizes": pa.array([sizes], pa.list_(pa.int32())),
-                    "rest": pa.array([rest], pa.binary()),
-                    "before": pa.array([[left for _, left in own]], pa.list_(pa.binary())),
+                    "rest": pa.array([zstandard.compress(rest)], pa.binary()),
+                    "before": pa.array([zstandard.compress(b"".join(left for _, left in own))], pa.binary()),
+                    "befores": pa.array([[len(left) for _, left in own]], pa.list_(pa.int32())),
                     "copies": pa.array([[len(x) for x in places]], pa.list_(pa.int32())),
                     "ids": pa.array([[p[0] for p in flat]], pa.list_(pa.int64())),
                     "at": pa.array([[p[1] for p in flat]], pa.list_(pa.int32())),
@@ -108,6 +110,13 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
     yield from runs()
 
 
+def pieces(joined: bytes, sizes: list[int]) -> Iterator[bytes]:
+    at = 0
+    for size in sizes:
+        yield joined[at : at + size]
+        at += size
+
+
 def reaches(rights: list[bytes], shared: list[int], lefts: list[bytes], copies: list[int], length: int) -> list[tuple[int, int]]:
     """How far repeated strings of ``length`` bytes reach before and behind each suffix; (0, 0) without any.
 
@@ -138,7 +147,7 @@ def _merged(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
     def spans(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         places = [iter(zip(r["ids"], r["at"])) for r in rows]
-        befores, copies = [iter(r["before"]) for r in rows], [iter(r["copies"]) for r in rows]
+        befores, copies = [pieces(zstandard.decompress(r["before"]), r["befores"]) for r in rows], [iter(r["copies"]) for r in rows]
         ids, starts, stops = [], [], []
         group: list[tuple[int, bytes, bytes, list]] = []
 
@@ -153,7 +162,7 @@ def _merged(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                         starts.append(at - back)
                         stops.append(at + ahead)
 
-        for shared, right, run in merge([read_run(r["shared"], r["rest"], r["sizes"]) for r in rows]):
+        for shared, right, run in merge([read_run(r["shared"], zstandard.decompress(r["rest"]), r["sizes"]) for r in rows]):
             if group and shared <= length - REACH:
                 close()
                 group = []
@@ -190,7 +199,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = texts.join(stored(places, "suffix-places"), "id").mapInArrow(
         lambda batches: _sorted_runs(batches, length, parts),
-        "part int, shared array<int>, sizes array<int>, rest binary, before array<binary>, copies array<int>, ids array<long>, at array<int>",
+        "part int, shared array<int>, sizes array<int>, rest binary, before binary, befores array<int>, copies array<int>, ids array<long>, at array<int>",
     )
     return runs.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _merged(batches, length), "id long, start int, stop int")
 

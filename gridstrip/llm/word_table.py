@@ -45,6 +45,11 @@ def from_planes(stored_codes: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(stored_codes, np.uint8).reshape(4, -1).T.tobytes(), np.uint32)
 
 
+def steps(ascending: np.ndarray) -> bytes:
+    """Ascending codes as the distances between them."""
+    return planes(np.diff(ascending, prepend=np.uint32(0)).astype(np.uint32).tobytes())
+
+
 def _code_blocks(batches: Iterator[pa.RecordBatch], schema: pa.Schema, parts: int) -> Iterator[pa.RecordBatch]:
     """Texts as word codes; after the texts of a block, its distinct words by part of their hash."""
     task, done = TaskContext.get().partitionId(), 0
@@ -60,7 +65,7 @@ def _code_blocks(batches: Iterator[pa.RecordBatch], schema: pa.Schema, parts: in
         found, starts = np.unique(part[order], return_index=True)
         runs = np.split(order, starts[1:])
         joined = ["\n".join([words.words[i] for i in run]) for run in runs]
-        return rows({"part": pa.array(found, pa.int32()), "words": pa.array(joined, pa.string()), "codes": pa.array([r.tobytes() for r in runs], pa.binary())}, len(runs))
+        return rows({"part": pa.array(found, pa.int32()), "words": pa.array(joined, pa.string()), "codes": pa.array([steps(r) for r in runs], pa.binary())}, len(runs))
 
     for batch in batches:
         texts = batch.column("_text")
@@ -108,7 +113,7 @@ def _read_words(folder: str, block: int, kind: str) -> tuple[np.ndarray, np.ndar
     if not tables:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
     codes, sizes, ids = (pa.concat_tables(tables).column(c).to_pylist() for c in ("codes", "sizes", "ids"))
-    order = np.frombuffer(b"".join(codes), np.uint32)
+    order = np.concatenate([np.cumsum(from_planes(x), dtype=np.int64) for x in codes])
     per_word = np.concatenate([from_planes(x) for x in sizes]).astype(np.int64)
     starts, counts = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
     starts[order], counts[order] = np.cumsum(per_word) - per_word, per_word
