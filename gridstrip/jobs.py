@@ -345,9 +345,9 @@ def pivot_curves_job(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     monthly = entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves)
     month_rows = reshape.pivot_curves(monthly, ["family", "market", "curvestart", "month"])
-    facts = s.hourly_curves.select("family", "market", "curvestart", "series_id", "delivery_date", "he", "data").unionByName(
+    facts = s.hourly_curves.select("family", "market", "curvestart", "series_id", "delivery_date", F.lit(None).cast("int").alias("month_of_year"), "he", "data").unionByName(
         s.factor_curves.select(
-            "family", "market", "curvestart", "series_id", F.lit(None).cast("date").alias("delivery_date"), "he", "data"
+            "family", "market", "curvestart", "series_id", F.lit(None).cast("date").alias("delivery_date"), "month_of_year", "he", "data"
         )
     )
     hour_rows = reshape.pivot_hourly(facts, s.series_keys)

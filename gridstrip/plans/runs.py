@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridstrip.functions.columns import operating_day
 from gridstrip.operators import alerts, ingest
 from gridstrip.operators.pricing import REQUEST_KEYS
-from gridstrip.session import materialize
+from gridstrip.session import materialize, read_if_there
 from gridstrip.sources.exports import export_records, sheet_lines, write_sheets
 
 VERSION_KEY = "yyyyMMddHHmmss"
@@ -39,6 +39,12 @@ def _with_version_keys(rows: DataFrame) -> DataFrame:
     )
 
 
+def batch_key(arrivals: DataFrame) -> str:
+    """Names a batch by its files, so that a second run replaces its own output and no other's."""
+    n, first, mix = arrivals.agg(F.count("*"), F.min("file_id"), F.bit_xor(F.xxhash64("file_id"))).first()
+    return f"{first or 0}-{n}-{(mix or 0) & (1 << 64) - 1:016x}"
+
+
 def run_landing(
     arrivals: DataFrame,
     lines: DataFrame,
@@ -60,18 +66,21 @@ def run_landing(
     """
     stored = ingest.store_versions(energy, charges, tariffs, offers, hourly, factors)
     verdicts = ingest.landing_verdicts(arrivals, lines, stored)
+    batch = F.lit(batch_key(arrivals))
     log = verdicts.join(arrivals.select("file_id", "user_name", "arrived_at"), "file_id")
-    _overwrite_partitions(log.withColumn("arrival_day", F.to_date("arrived_at")), os.path.join(out, "arrival_log"), ["arrival_day"])
     _overwrite_partitions(
-        verdicts.where(F.col("verdict") == "rejected").withColumn("family_key", F.coalesce("family", F.lit("unknown"))),
+        log.withColumn("arrival_day", F.to_date("arrived_at")).withColumn("batch", batch), os.path.join(out, "arrival_log"), ["arrival_day", "batch"]
+    )
+    _overwrite_partitions(
+        verdicts.where(F.col("verdict") == "rejected").withColumn("family_key", F.coalesce("family", F.lit("unknown"))).withColumn("batch", batch),
         os.path.join(out, "quarantine"),
-        ["family_key"],
+        ["family_key", "batch"],
     )
     accepted_ids = verdicts.where(F.col("verdict").isin("insert", "supersede")).select("file_id")
     _overwrite_partitions(
-        _with_version_keys(verdicts.join(accepted_ids, "file_id", "left_semi")).select("family", "market", "curvestart", "operating_day", "version"),
+        _with_version_keys(verdicts.join(accepted_ids, "file_id", "left_semi")).select("family", "market", "curvestart", "operating_day", "version", batch.alias("batch")),
         os.path.join(out, "announced"),
-        ["family"],
+        ["family", "batch"],
     )
 
     def keep(rows):
@@ -85,7 +94,8 @@ def run_landing(
         "matrix_offers": keep(ingest.matrix_batch(arrivals, lines, offers)[0]),
     }
     hourly_rows, _, new_hourly = ingest.hourly_batch(arrivals, lines, series_keys, hourly, factors)
-    loss_rows, _, new_loss = ingest.line_loss_batch(arrivals, lines, series_keys, factors)
+    new_hourly = materialize(new_hourly)
+    loss_rows, _, new_loss = ingest.line_loss_batch(arrivals, lines, series_keys.unionByName(new_hourly, allowMissingColumns=True), factors)
     stores["hourly_curves"] = keep(hourly_rows).select(
         "family", "market", "curvestart", "series_id", "delivery_date", "month_of_year", "he", "data"
     )
@@ -94,9 +104,11 @@ def run_landing(
         F.lit(None).cast("int").alias("he"), "data",
     )
     for name, rows in stores.items():
-        _overwrite_partitions(_with_version_keys(rows), os.path.join(out, name), ["market", "operating_day", "version"])
-    new_series = new_hourly.unionByName(new_loss)
-    new_series.write.mode("append").parquet(os.path.join(out, "series_keys"))
+        # Several families may share a store, a market and a version's time.
+        families = ["family"] if name in ("hourly_curves", "factor_curves") else []
+        _overwrite_partitions(_with_version_keys(rows), os.path.join(out, name), [*families, "market", "operating_day", "version"])
+    new_series = new_hourly.unionByName(new_loss).withColumn("batch", batch)
+    _overwrite_partitions(new_series, os.path.join(out, "series_keys"), ["batch"])
     return verdicts
 
 
@@ -122,10 +134,7 @@ def write_family_sheets(rows: DataFrame, keys: list[str], out: str, footer: str
 def send_digests(digests: DataFrame, day: dt.date | str, outbox: str) -> DataFrame:
     """Queue one message per recipient and day, skipping recipients already queued that day."""
     messages = alerts.digest_messages(digests, day)
-    try:
-        existing = digests.sparkSession.read.parquet(outbox)
-    except Exception:
-        existing = None
+    existing = read_if_there(digests.sparkSession, outbox)
     new = alerts.queue_digests(messages, existing)
     # Written once before the append, so the result does not re-read the outbox it changes.
     new = materialize(new.withColumn("status", F.lit("queued")).withColumn("retries", F.lit(0)))

@@ -52,3 +52,12 @@ def test_digests_are_queued_once_per_day(spark):
     assert second.count() == 0
     body = spark.read.parquet(outbox).where(F.col("user_name") == "ann@example.test").first().body
     assert body.splitlines()[0].startswith("1. PJM, WEST HUB (5x16): increase")
+
+
+def test_two_batches_stay_side_by_side(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="landing-test-"), "log")
+    for files in ([1, 2], [3], [1, 2]):
+        batch = spark.createDataFrame([(i, "energy") for i in files], "file_id long, family string")
+        keyed = batch.withColumn("batch", F.lit(runs.batch_key(batch)))
+        runs._overwrite_partitions(keyed, out, ["family", "batch"])
+    assert sorted(r.file_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
