@@ -3,12 +3,12 @@
 1. Every text becomes a set of word shingles and a sketch.  Texts with the same
    set form a class and are treated as one from here on.
 2. Classes that agree in a band of registers share a bucket.  Instead of all
-   pairs of a bucket, its members are compared with a few hubs, the same ones
-   in all buckets that hold them; most groups of copies connect that way.
-3. Only buckets whose members are still in different components go on, with
-   the pairs across components that can still reach the threshold.  What a text
-   has in common with any other is bounded by its shingles that others have
-   too, so texts with many edits of their own meet few partners.
+   pairs of a bucket, its members are compared with a hub, the same one in all
+   buckets that hold it; most groups of copies connect that way.
+3. Members of different components that share a hub may still be linked.  What
+   two texts have in common is at most what the hub shares with either of them
+   and what both have besides, so all but a few pairs need a shingle in common
+   that the hub lacks, and an edit of one's own is rarely made twice.
 
 No link is lost, and a large group of copies never meets itself pair by pair.
 """
@@ -72,16 +72,28 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(good))
 
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per shingle of a set."""
-    for batch in batches:
-        for doc_id, items in zip(batch.column("id").to_pylist(), batch.column("items").to_pylist()):
-            own = np.frombuffer(items, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc_id)), pa.array(own)], ["id", "item"])
-
+def _beside_hubs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether each text is linked with its hub, how much they share, and what it has besides.
 
-def hub_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each member with its bucket's hub, the member that meets most others in all buckets.
+    The shingles besides are cut to 32 bits; should two fall together, a pair is
+    compared in vain.
+    """
+    for batch in batches:
+        linked, sizes, common, besides = [], [], [], []
+        for hub, own in zip(batch.column("items_hub").to_pylist(), batch.column("items").to_pylist()):
+            hub, own = np.frombuffer(hub, np.uint64), np.frombuffer(own, np.uint64)
+            known = hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] == own
+            shared = int(known.sum())
+            linked.append(100 * shared >= percent * (len(hub) + len(own) - shared))
+            sizes.append(len(own))
+            common.append(shared)
+            besides.append((own[~known] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        columns = [pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()), pa.array(common, pa.int64()), pa.array(besides, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays([batch.column("hub"), batch.column("id"), *columns], ["hub", "id", "linked", "n", "common", "besides"])
+
+
+def hub_members(buckets: DataFrame) -> DataFrame:
+    """Each member (id) with its bucket's ``hub``, the member that meets most others in all buckets.
 
     The text that copies were made from agrees with them more often than they
     agree with each other, so it comes out as the hub.
@@ -89,31 +101,41 @@ def hub_pairs(buckets: DataFrame) -> DataFrame:
     sizes = buckets.groupBy("bucket").count()
     met = buckets.join(sizes, "bucket").groupBy("id").agg(F.sum("count").alias("met"))
     hubs = buckets.join(met, "id").groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "id"))["id"].alias("hub"))
-    pairs = buckets.join(hubs, "bucket").filter("id <> hub")
-    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    return buckets.join(hubs, "bucket").filter("id <> hub").select("hub", "id").distinct()
 
 
-def crossing_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) in a bucket from different components that may share ``percent`` of their union.
+def crossing_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of a hub from different components that may share ``percent`` of their union.
 
-    ``common`` counts a set's shingles that another set has too.  Two sets of n
-    and m shingles need (n + m) * percent / (100 + percent) in common, so each
-    set only meets sizes that its ``common`` allows.
+    Two sets of n and m shingles need (n + m) * percent / (100 + percent) in
+    common.  They have at most the smaller ``common`` (shared with the hub) and
+    the shingles that both have in ``besides``.
     """
-    own = sets.join(buckets.select("id").distinct(), "id", "left_semi")
-    items = own.mapInArrow(_items, "id long, item long")
-    single = items.groupBy("item").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("single"))
-    n = (F.octet_length("items") / 8).cast("long")
-    sized = stored(own.select("id", n.alias("n")).join(single, "id", "left").select("id", "n", (F.col("n") - F.coalesce("single", F.lit(0))).alias("common")), "set-sizes")
-    members = buckets.join(sized, "id")
+    about = ["id", "component", "n", "common"]
+    side = lambda df, x, *keys: df.select(*keys, *(F.col(c).alias(f"{c}_{x}") for c in about))
+    needed = (F.col("n_x") + F.col("n_y")) * percent
+    pair = [F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")]
+
+    # By a shingle that the hub lacks.  Where one component has most of those
+    # with a shingle, only the others look for partners.
+    items = members.select("hub", *about, F.explode("besides").alias("item"))
+    kinds = items.groupBy("hub", "item", "component").count().groupBy("hub", "item").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("kinds"))
+    mixed = stored(items.join(kinds.filter("kinds > 1").drop("kinds"), ["hub", "item"]), "shared-edits")
+    met = side(mixed.filter("component <> main"), "x", "hub", "item").join(side(mixed, "y", "hub", "item", "main"), ["hub", "item"])
+    met = met.filter((F.col("component_x") != F.col("component_y")) & ((F.col("component_y") == F.col("main")) | (F.col("id_x") < F.col("id_y"))))
+    smaller = F.least("common_x", "common_y")
+    by_edits = met.groupBy("hub", *pair).agg(F.count("*").alias("both"), F.first(needed).alias("needed"), F.first(smaller).alias("smaller"))
+    by_edits = by_edits.filter((100 + percent) * (F.col("smaller") + F.col("both")) >= F.col("needed"))
+
+    # Without one: only sizes that leave enough in common with the hub.  One of
+    # the two is not linked with the hub, so its partner is smaller than the hub.
     least, most = F.col("n") * percent / 100, F.col("common") * (100 + percent) / percent - F.col("n")
     step = lambda x: F.floor(F.log(x) / float(np.log(SIZE_STEP)))
-    reach = members.filter(most >= least).withColumn("size", F.explode(F.sequence(step(least * (1 - 1e-9)), step(most * (1 + 1e-9)))))
-    left = reach.select("bucket", "size", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "common")))
-    right = members.filter(most >= least).select("bucket", step(F.col("n")).alias("size"), *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "common")))
-    enough = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = left.join(right, ["bucket", "size"]).filter((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & enough)
-    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    able = members.filter(most >= least)
+    reach = able.filter("component <> hub_component").withColumn("size", F.explode(F.sequence(step(least * (1 - 1e-9)), step(most * (1 + 1e-9)))))
+    by_size = side(reach, "x", "hub", "size").join(side(able.withColumn("size", step(F.col("n"))), "y", "hub", "size"), ["hub", "size"])
+    by_size = by_size.filter((F.col("component_x") != F.col("component_y")) & ((100 + percent) * smaller >= needed))
+    return by_edits.select("a", "b").union(by_size.select(*pair)).distinct()
 
 
 def near_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,15 +160,19 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     candidates = stored(buckets.select("id").distinct(), "near-candidates")
     sets = stored(plain.join(candidates, "id", "left_semi").mapInArrow(lambda batches: _sets(batches, shingle_words), "id long, items binary, registers binary"), "shingle-sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        side = lambda x: sets.select(F.col("id").alias(x), F.col("items").alias(f"items_{x}"), F.col("registers").alias(f"registers_{x}"))
-        return stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"), "near-links")
-
-    links = confirmed(hub_pairs(buckets))
+    side = lambda x: sets.select(F.col("id").alias(x), F.col("items").alias(f"items_{x}"), F.col("registers").alias(f"registers_{x}"))
+    with_hubs = hub_members(buckets).join(sets.select("id", "items"), "id").join(side("hub").drop("registers_hub"), "hub")
+    beside = stored(
+        with_hubs.mapInArrow(lambda batches: _beside_hubs(batches, percent), "hub long, id long, linked boolean, n long, common long, besides array<int>"), "hub-members"
+    )
+    links = beside.filter("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     groups = components(links)
-    labelled = buckets.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("bucket")
-    more = confirmed(crossing_pairs(stored(labelled.join(mixed, "bucket", "left_semi"), "mixed-buckets"), sets, percent))
+    of_hubs = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
+    labelled = beside.join(groups, "id", "left").join(of_hubs, "hub", "left").withColumns(
+        {"component": F.coalesce("component", "id"), "hub_component": F.coalesce("hub_component", "hub")}
+    )
+    pairs = stored(crossing_pairs(labelled, percent), "crossing-pairs")
+    more = stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"), "near-links")
     if not more.isEmpty():
         groups = components(links.union(more))
     rooted = classes.select("digest", "first").join(groups, F.col("first") == F.col("id"), "left").select("digest", F.coalesce("component", "first").alias("component"))
