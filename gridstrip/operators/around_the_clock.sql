@@ -20,7 +20,7 @@ blocks AS (
            cost_group, cost_component, sub_cost_component,
            lower(trim(strip)) AS skey, min(data) AS v
     FROM energy_curves
-    WHERE lower(trim(strip)) <> '7x24'
+    WHERE lower(trim(strip)) IS DISTINCT FROM '7x24'
     GROUP BY ALL
     HAVING min(data) IS NOT NULL
 ),

@@ -63,11 +63,12 @@ def weighted_round_the_clock(
     """Hour-weighted 7x24 value per ``keys`` from block rows.
 
     Per key and trimmed lower-cased strip the smallest non-null value counts,
-    so repeated rows count once; stored 7x24 rows are left out.  Returns
+    so repeated rows count once; stored 7x24 rows are left out and rows without
+    a strip are off-peak.  Returns
     ``keys`` plus ``data`` (decimal(20,2)) and ``blocks`` (strips used).
     """
     blocks = (
-        rows.where(strip_key("strip") != "7x24")
+        rows.where(F.coalesce(strip_key("strip") != "7x24", F.lit(True)))
         # One exchange on the series keys serves both aggregations below:
         # hash partitioning on a subset of the grouping keys satisfies each.
         .repartition(*keys)

@@ -91,6 +91,11 @@ def test_strip_case_repeats_nulls_and_stored_round_the_clock(spark):
     assert atc(spark, rows) == [("NORTH", dt.date(2024, 2, 1), Decimal("25.98"), 2)]
 
 
+def test_rows_without_a_strip_are_off_peak(spark):
+    # 30 x 232 off-peak hours of 696.
+    assert atc(spark, [row(None, 30)]) == [("NORTH", dt.date(2024, 2, 1), Decimal("10.00"), 1)]
+
+
 def test_half_cent_rounds_up(spark):
     # 0.045 x 232 / 696 = 0.015 exactly, which rounds half up to 0.02.
     assert atc(spark, [row("7x8", "0.045")])[0][2] == Decimal("0.02")
