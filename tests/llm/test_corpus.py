@@ -54,21 +54,44 @@ def test_directory_splits_only_overfull_buckets():
     assert sorted(exact_dedup.split_directory({0: 9, 1: 1, 2: 1, 3: 1}, 2, 4)) == [(1, 1), (2, 0), (2, 1)]
 
 
-def test_near_groups(docs, rows):
+def linked_groups(rows) -> dict[int, tuple[int, int]]:
+    """The smallest id of each text's group and the size of its set of word pairs, by comparing all texts."""
     sets = {}
     for i, t in rows:
         if i is not None:
             w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))
             sets[i] = set(zip(w, w[1:])) if len(w) > 1 else {tuple(w)} if w else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     root = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {i: (root[i], len(s)) for i, s in sets.items()}
+
+
+def test_near_groups(docs, rows):
     got = {r.doc_id: (r.component_id, r.n_shingles) for r in near_dedup.near_groups(docs, 2).collect() if r.doc_id is not None}
-    assert got == {i: (root[i], len(s)) for i, s in sets.items()}
+    assert got == linked_groups(rows)
+
+
+def test_edited_copies_are_linked_past_their_hub(spark, monkeypatch):
+    # Made-up copies around the threshold, some of which share edits or are cut short.
+    draw = random.Random(5)
+    texts = []
+    for base in range(3):
+        words = [f"w{base}x{i}" for i in range(60)]
+        for _ in range(50):
+            own = words[: 60 - draw.choice([0, 0, 3, 6, 9])]
+            for _ in range(draw.randrange(7)):
+                own[draw.choice([5, 15, 25, 35, draw.randrange(len(own))])] = draw.choice("ab")
+            texts.append(" ".join(own))
+    rows = [*enumerate(texts)]
+    found = []
+    search = near_dedup.crossing_pairs
+    monkeypatch.setattr(near_dedup, "crossing_pairs", lambda *given: found.append(search(*given)) or found[0])
+    groups = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in groups} == linked_groups(rows)
+    assert not found[0].isEmpty()
 
 
 def test_encoding_and_token_files(spark, docs, rows, tokenizer, tmp_path):
