@@ -28,7 +28,7 @@ from gridstrip.operators import (
     uploads,
     versions,
 )
-from gridstrip.plans import downloads, views
+from gridstrip.plans import downloads, runs, views
 from gridstrip.sources import exports, sheets
 from gridstrip.session import scratch_path
 from gridstrip.sources.tables import Store, table_path
@@ -291,39 +291,45 @@ def scan_sheets_job(spark: SparkSession, root: str) -> DataFrame:
     return sheets.scan_sheets(Store(spark, root).sheet_lines)
 
 
-def ingest_energy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+def _landed(spark: SparkSession, root: str, store: str, *families: str) -> DataFrame:
+    """Land the files of some families in a fresh folder and return the rows now in their store."""
     s = Store(spark, root)
-    return ingest.ingest_energy_sheets(s.file_arrivals, s.sheet_lines, s.energy_curves)
+    named = uploads.file_manifest(s.file_arrivals).where(F.col("valid") & F.col("family").isin(*families))
+    arrivals = s.file_arrivals.join(named.select("file_id"), "file_id", "left_semi")
+    out = scratch_path(spark, "landing", uuid.uuid4().hex)
+    _, stores = runs.run_landing(
+        arrivals, s.sheet_lines, s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers,
+        s.hourly_curves, s.factor_curves, s.series_keys, out, list(families),
+    )
+    return stores[store]
+
+
+def ingest_energy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    return _landed(spark, root, "energy_curves", "energy")
 
 
 def ingest_nonenergy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return ingest.ingest_nonenergy_sheets(s.file_arrivals, s.sheet_lines, s.charge_curves)
+    return _landed(spark, root, "nonenergy_curves", "nonenergy")
 
 
 def ingest_rec_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return ingest.ingest_rec_sheets(s.file_arrivals, s.sheet_lines, s.charge_curves)
+    return _landed(spark, root, "rec_curves", "rec")
 
 
 def ingest_ptc_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return ingest.ingest_ptc_sheets(s.file_arrivals, s.sheet_lines, s.tariff_curves)
+    return _landed(spark, root, "tariff_curves", "ptc")
 
 
 def ingest_matrix_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return ingest.ingest_matrix_sheets(s.file_arrivals, s.sheet_lines, s.matrix_offers)
+    return _landed(spark, root, "matrix_offers", "matrix")
 
 
 def ingest_hourly_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return ingest.ingest_hourly_sheets(s.file_arrivals, s.sheet_lines, s.series_keys, s.hourly_curves, s.factor_curves)
+    return _landed(spark, root, "hourly_curves", *ingest.HOURLY_FAMILIES)
 
 
 def ingest_line_losses_job(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return ingest.ingest_line_losses(s.file_arrivals, s.sheet_lines, s.series_keys, s.factor_curves)
+    return _landed(spark, root, "factor_curves", "lineloss")
 
 
 def quarantine_files_job(spark: SparkSession, root: str) -> DataFrame:
@@ -419,5 +425,5 @@ def ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     stored = ingest.store_versions(
         s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers, s.hourly_curves, s.factor_curves
     )
-    streams.run_ingest_stream(spark, table_path(root, "file_arrivals"), s.sheet_lines, stored, out, ckpt)
+    streams.run_ingest_stream(spark, table_path(root, "file_arrivals"), s.sheet_lines, stored, s.series_keys, out, ckpt)
     return streams.read_arrival_log(spark, out)

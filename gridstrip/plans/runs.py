@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstrip.functions.columns import operating_day
 from gridstrip.operators import alerts, ingest
 from gridstrip.operators.pricing import REQUEST_KEYS
+from gridstrip.operators.versions import ACCEPTED
 from gridstrip.session import materialize, read_if_there
 from gridstrip.sources.exports import export_records, sheet_lines, write_sheets
 
@@ -24,8 +25,10 @@ VERSION_KEY = "yyyyMMddHHmmss"
 
 
 def _overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+    # Rows of a partition come together first, or every task would add a file to each.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *(F.col(c) for c in by))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .format(fmt)
@@ -45,6 +48,26 @@ def batch_key(arrivals: DataFrame) -> str:
     return f"{first or 0}-{n}-{(mix or 0) & (1 << 64) - 1:016x}"
 
 
+def store_accepted(
+    parsed: dict[str, DataFrame], verdicts: DataFrame, series_keys: DataFrame, batch: Column, out: str
+) -> dict[str, DataFrame]:
+    """Write the rows of accepted files to their family stores under ``out``, and new series to ``series_keys``.
+
+    A version is accepted once, so its partition belongs to one batch.  Returns
+    the stores as they now stand, by name.
+    """
+    stores, new_series = ingest.accepted_rows(parsed, verdicts, series_keys)
+    _overwrite_partitions(new_series.withColumn("batch", batch), os.path.join(out, "series_keys"), ["batch"])
+    written = {}
+    for name, rows in stores.items():
+        keyed, path = _with_version_keys(rows), os.path.join(out, name)
+        # Several families may share a store, a market and a version's time.
+        families = ["family"] if name in ("hourly_curves", "factor_curves") else []
+        _overwrite_partitions(keyed, path, [*families, "market", "operating_day", "version"])
+        written[name] = rows.sparkSession.read.schema(keyed.schema).parquet(path).select(*rows.columns)
+    return written
+
+
 def run_landing(
     arrivals: DataFrame,
     lines: DataFrame,
@@ -56,17 +79,21 @@ def run_landing(
     factors: DataFrame,
     series_keys: DataFrame,
     out: str,
-) -> DataFrame:
+    families: list[str] | None = None,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Land a batch: verdicts to the arrival log, accepted rows to their family stores,
     rejected files to quarantine, accepted versions announced.
 
-    Returns the verdicts.  Folders under ``out``: ``arrival_log``,
-    ``quarantine``, ``announced``, ``series_keys`` (new series) and one folder
-    per family store partitioned by market, operating day and version.
+    Returns the verdicts and the family stores.  Folders under ``out``:
+    ``arrival_log``, ``quarantine``, ``announced``, ``series_keys`` (new series)
+    and one folder per family store partitioned by market, operating day and
+    version.  ``families`` names the families of the batch, where known.
     """
-    stored = ingest.store_versions(energy, charges, tariffs, offers, hourly, factors)
-    verdicts = ingest.landing_verdicts(arrivals, lines, stored)
+    versions = ingest.store_versions(energy, charges, tariffs, offers, hourly, factors)
+    checked, parsed = ingest.parse_batch(arrivals, lines, families)
+    verdicts = materialize(ingest.landing_verdicts(arrivals, checked, versions))
     batch = F.lit(batch_key(arrivals))
+    stores = store_accepted(parsed, verdicts, series_keys, batch, out)
     log = verdicts.join(arrivals.select("file_id", "user_name", "arrived_at"), "file_id")
     _overwrite_partitions(
         log.withColumn("arrival_day", F.to_date("arrived_at")).withColumn("batch", batch), os.path.join(out, "arrival_log"), ["arrival_day", "batch"]
@@ -76,40 +103,13 @@ def run_landing(
         os.path.join(out, "quarantine"),
         ["family_key", "batch"],
     )
-    accepted_ids = verdicts.where(F.col("verdict").isin("insert", "supersede")).select("file_id")
+    accepted = verdicts.where(F.col("verdict").isin(ACCEPTED))
     _overwrite_partitions(
-        _with_version_keys(verdicts.join(accepted_ids, "file_id", "left_semi")).select("family", "market", "curvestart", "operating_day", "version", batch.alias("batch")),
+        _with_version_keys(accepted).select("family", "market", "curvestart", "operating_day", "version", batch.alias("batch")),
         os.path.join(out, "announced"),
         ["family", "batch"],
     )
-
-    def keep(rows):
-        return rows.join(accepted_ids, "file_id", "left_semi")
-
-    stores = {
-        "energy_curves": keep(ingest.monthly_batch(arrivals, lines, energy, "energy")[0]).drop("family"),
-        "nonenergy_curves": keep(ingest.monthly_batch(arrivals, lines, charges, "nonenergy")[0]).drop("cob"),
-        "rec_curves": keep(ingest.monthly_batch(arrivals, lines, charges, "rec")[0]).drop("cob"),
-        "tariff_curves": keep(ingest.ptc_batch(arrivals, lines, tariffs)[0]),
-        "matrix_offers": keep(ingest.matrix_batch(arrivals, lines, offers)[0]),
-    }
-    hourly_rows, _, new_hourly = ingest.hourly_batch(arrivals, lines, series_keys, hourly, factors)
-    new_hourly = materialize(new_hourly)
-    loss_rows, _, new_loss = ingest.line_loss_batch(arrivals, lines, series_keys.unionByName(new_hourly, allowMissingColumns=True), factors)
-    stores["hourly_curves"] = keep(hourly_rows).select(
-        "family", "market", "curvestart", "series_id", "delivery_date", "month_of_year", "he", "data"
-    )
-    stores["factor_curves"] = keep(loss_rows).select(
-        "family", "market", "curvestart", "series_id", F.lit(None).cast("int").alias("month_of_year"),
-        F.lit(None).cast("int").alias("he"), "data",
-    )
-    for name, rows in stores.items():
-        # Several families may share a store, a market and a version's time.
-        families = ["family"] if name in ("hourly_curves", "factor_curves") else []
-        _overwrite_partitions(_with_version_keys(rows), os.path.join(out, name), [*families, "market", "operating_day", "version"])
-    new_series = new_hourly.unionByName(new_loss).withColumn("batch", batch)
-    _overwrite_partitions(new_series, os.path.join(out, "series_keys"), ["batch"])
-    return verdicts
+    return verdicts, stores
 
 
 def write_user_downloads(rows: DataFrame, out: str) -> None:

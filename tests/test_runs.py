@@ -18,7 +18,7 @@ DIGESTS = "user_name string, position int, location string, market string, shift
 def test_landing_writes_accepted_rows_and_log(spark, sf001):
     s = Store(spark, sf001)
     out = tempfile.mkdtemp(prefix="landing-test-")
-    verdicts = runs.run_landing(
+    verdicts, _ = runs.run_landing(
         s.file_arrivals, s.sheet_lines, s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers,
         s.hourly_curves, s.factor_curves, s.series_keys, out,
     )
