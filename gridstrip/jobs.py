@@ -261,15 +261,15 @@ def strip_prices_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def common_months_job(spark: SparkSession, root: str) -> DataFrame:
-    return charts.common_months(Store(spark, root).energy_curves)
+    return charts.common_months(charts.comparison_curves(Store(spark, root).energy_curves))
 
 
 def compare_curves_job(spark: SparkSession, root: str) -> DataFrame:
-    return charts.compare_curves(Store(spark, root).energy_curves)
+    return charts.compare_curves(charts.comparison_curves(Store(spark, root).energy_curves))
 
 
 def period_over_period_job(spark: SparkSession, root: str) -> DataFrame:
-    return charts.period_over_period(Store(spark, root).energy_curves)
+    return charts.period_over_period(charts.comparison_curves(Store(spark, root).energy_curves))
 
 
 def download_energy_job(spark: SparkSession, root: str, as_of: str = "2026-06-01") -> DataFrame:

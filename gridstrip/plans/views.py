@@ -19,6 +19,7 @@ from gridstrip.operators import charges as charge_ops
 from gridstrip.operators.energy import around_the_clock, only_current
 from gridstrip.operators.entitlements import apply_entitlements
 from gridstrip.operators.versions import resolve_query_dates
+from gridstrip.session import materialize
 from gridstrip.sources.exports import export_records
 
 
@@ -118,7 +119,7 @@ def price_request_batch(
 
 def headroom_heatmap(offers: DataFrame, tariffs: DataFrame) -> DataFrame:
     """State means, spread points and top offers of the newest offer versions, as one result set."""
-    latest = headroom.latest_headroom(headroom.compute_headroom(offers, tariffs))
+    latest = materialize(headroom.latest_headroom(headroom.compute_headroom(offers, tariffs)))
     by_state = headroom.headroom_by_state(latest)
     spread = headroom.state_spread(by_state)
     top = headroom.top_headroom(latest)
@@ -131,13 +132,14 @@ def headroom_heatmap(offers: DataFrame, tariffs: DataFrame) -> DataFrame:
 
 def curve_comparison_view(energy: DataFrame) -> DataFrame:
     """Chart curves, their shared months, differences and the strip summary, as one result set."""
-    series = charts.curve_series(energy)
+    curves = charts.comparison_curves(energy)
+    series = curves.where(F.col("lag") == 0).drop("lag")
     return (
         series.withColumn("section", F.lit("curve"))
-        .unionByName(charts.common_months(energy).withColumn("section", F.lit("common_months")), allowMissingColumns=True)
-        .unionByName(charts.compare_curves(energy).withColumn("section", F.lit("differences")), allowMissingColumns=True)
+        .unionByName(charts.common_months(curves).withColumn("section", F.lit("common_months")), allowMissingColumns=True)
+        .unionByName(charts.compare_curves(curves).withColumn("section", F.lit("differences")), allowMissingColumns=True)
         .unionByName(charts.strip_prices(series).withColumn("section", F.lit("strip_summary")), allowMissingColumns=True)
-        .unionByName(charts.period_over_period(energy).withColumn("section", F.lit("period_changes")), allowMissingColumns=True)
+        .unionByName(charts.period_over_period(curves).withColumn("section", F.lit("period_changes")), allowMissingColumns=True)
     )
 
 
@@ -151,7 +153,7 @@ def home_dashboard(
 ) -> DataFrame:
     """Per user: their largest alert's zone charted against its second-latest version,
     today's top movers, and the headroom map."""
-    movers = alerts.top_movers(alerts.price_alerts(alerts.price_moves(energy)), accounts, grants, today)
+    movers = materialize(alerts.top_movers(alerts.price_alerts(alerts.price_moves(energy)), accounts, grants, today))
     first = movers.where(F.col("rank") == 1).select("user_name", "market", F.col("location").alias("alert_location"))
     zones = energy.select("market", "load_zone", "control_area", "strip").distinct().select(
         "market", "load_zone", alerts.location_label().alias("alert_location")
