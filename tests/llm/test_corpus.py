@@ -144,15 +144,35 @@ def test_passages_and_line_runs_keep_the_first(docs, rows):
     assert not passages[0].removed or passages[0].text != rows[passages[0].doc_id][1]
     assert all(r.removed for r in passages[1:])
     assert cut[4].text == "Word" and cut[0].text is None
-    seen = set()
     lines = {r.doc_id: r.removed_lines for r in line_runs.drop_line_runs(docs).collect()}
+    assert {i: x for i, x in lines.items() if i is not None} == repeated_lines([r for r in rows if r[0] is not None], 5)
+
+
+def repeated_lines(rows, min_words: int) -> dict[int, list[int]]:
+    """The lines in runs of ``min_words`` words that start earlier too, by trying all runs."""
+    seen, removed = set(), {}
     for i, t in rows:
-        if i is not None:
-            own, gone = (t or "").split("\n"), set()
-            for k in range(len(own) - 1):
-                gone |= {k, k + 1} if tuple(own[k : k + 2]) in seen else set()
-                seen.add(tuple(own[k : k + 2]))
-            assert lines[i] == sorted(gone)
+        own, gone = (t or "").split("\n"), set()
+        for k in range(len(own)):
+            for stop in range(k + 1, len(own) + 1):
+                run = tuple(own[k:stop])
+                if run in seen and sum(len(x.split()) for x in run) >= min_words:
+                    gone |= {*range(k, stop)}
+            seen |= {tuple(own[k:stop]) for stop in range(k + 1, len(own) + 1)}
+        removed[i] = sorted(gone)
+    return removed
+
+
+def test_line_runs_count_by_their_words(spark):
+    # Made-up lines, drawn from few so that runs of every length repeat.
+    draw = random.Random(8)
+    long_line = "one line of six words here"
+    texts = [f"a\n{long_line}\nb", f"c\n{long_line}\nd", "a\n\nb", "a\n\nb"]
+    texts += ["\n".join(draw.choices(["", "", " ", "a", "b c", "d e f"], k=draw.randrange(1, 25))) for _ in range(40)]
+    made = [*enumerate(texts)]
+    cut = {r.doc_id: r for r in line_runs.drop_line_runs(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert cut[1].text == "c\nd" and cut[3].text == texts[3]
+    assert {i: r.removed_lines for i, r in cut.items()} == repeated_lines(made, 5)
 
 
 def test_mixing_reaches_its_weights(spark):
