@@ -11,6 +11,10 @@ place, and it is enough to compare texts around anchors.
    come with the merge; they split the suffixes into nested classes.  Sorting a
    class by the bytes before the anchors shows how far matches reach back.
 4. The matches of at least the wanted length are cut from the texts.
+
+Anchors whose following bytes are very common skip steps 2 and 3, where all
+suffixes with these bytes meet in one task.  The windows that name them are
+counted by hash instead, which partial aggregation spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -35,10 +39,12 @@ REACH = 128
 SPAN = 32
 GEAR = np.random.default_rng(400).integers(0, 1 << 32, 256, np.uint32)
 RUN_BYTES = 1 << 25
+#: Bytes behind an anchor that occur more often are very common.
+COMMON = 1000
 
 
-def anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The positions that the windows of ``length`` bytes name."""
+def named_anchors(data: np.ndarray, length: int) -> np.ndarray:
+    """The position that each window of ``length`` bytes names."""
     windows = len(data) - length + 1
     if windows <= 0:
         return np.empty(0, np.int64)
@@ -53,20 +59,56 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
     while step < REACH:
         keys = np.minimum(keys[:-step], keys[step:])
         step *= 2
-    return np.unique(keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def anchor_key(raw: bytes, at: int, length: int) -> int:
+    """The hash of the bytes behind an anchor that every window naming it holds."""
+    return xxhash.xxh3_64_intdigest(raw[at : at + length - REACH + 1])
 
 
 def _anchor_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The hash of the bytes behind each anchor that every window naming it holds."""
+    """All anchors with their keys."""
     for batch in batches:
         for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             raw = (text.as_py() or "").encode()
-            at = anchors(np.frombuffer(raw, np.uint8), length)
+            at = np.unique(named_anchors(np.frombuffer(raw, np.uint8), length))
             if len(at):
-                keys = [xxhash.xxh3_64_intdigest(raw[p : p + length - REACH + 1]) for p in at.tolist()]
+                keys = [anchor_key(raw, p, length) for p in at.tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(at), pa.int64()), pa.array(at.astype(np.int32)), pa.array(np.array(keys, np.uint64).view(np.int64))], ["id", "at", "key"])
 
 
+def _common_windows(batches: Iterator[pa.RecordBatch], length: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The windows that name anchors with ``common`` keys, by a 128-bit hash."""
+    for batch in batches:
+        for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            raw = (text.as_py() or "").encode()
+            at, window = np.unique(named_anchors(np.frombuffer(raw, np.uint8), length), return_inverse=True)
+            keys = np.array([anchor_key(raw, p, length) for p in at.tolist()], np.uint64).view(np.int64)
+            starts = np.flatnonzero(np.isin(keys, common)[window])
+            if len(starts):
+                words = np.frombuffer(b"".join([xxhash.xxh3_128_digest(raw[s : s + length]) for s in starts.tolist()]), ">i8").astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts.astype(np.int32)), pa.array(words[::2]), pa.array(words[1::2])], ["id", "start", "h1", "h2"])
+
+
+def _joined_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Spans (id, start, stop); windows that follow each other in a batch become one."""
+    for batch in batches:
+        if batch.num_rows:
+            ids, starts = (batch.column(c).to_numpy() for c in ("id", "start"))
+            new = np.flatnonzero((np.diff(ids) != 0) | (np.diff(starts) != 1)) + 1
+            first, last = np.concatenate([[0], new]), np.concatenate([new - 1, [len(ids) - 1]])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(starts[first]), pa.array(starts[last] + np.int32(length))], ["id", "start", "stop"])
+
+
+def common_spans(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame:
+    """Repeated spans (id, start, stop) of the windows that name anchors with ``common`` keys."""
+    windows = stored(texts.mapInArrow(lambda batches: _common_windows(batches, length, common), "id long, start int, h1 long, h2 long"), "common-windows")
+    repeated = stored(windows.groupBy("h1", "h2").count().filter("count > 1").select("h1", "h2"), "repeated-windows")
+    found = windows.join(repeated, ["h1", "h2"], "left_semi").select("id", "start")
+    return found.repartition("id").sortWithinPartitions("id", "start").mapInArrow(lambda batches: _joined_windows(batches, length), "id long, start int, stop int")
+
+
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Front-coded runs of suffixes, each with the bytes before it and the places that share both."""
     found: dict[tuple[bytes, bytes], list[tuple[int, int]]] = defaultdict(list)
@@ -193,15 +235,18 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         raise ValueError(f"length must be at least {2 * REACH + SPAN}")
     texts = docs.filter(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     keys = texts.mapInArrow(lambda batches: _anchor_keys(batches, length), "id long, at int, key long")
-    shared = keys.groupBy("key").count().filter("count > 1").select("key")
+    shared = stored(keys.groupBy("key").count().filter("count > 1"), "suffix-keys")
+    # At most one key for COMMON anchors of the corpus.
+    common = np.array([r["key"] for r in shared.filter(F.col("count") > COMMON).select("key").collect()], np.int64)
     # As many entries as the document has anchors.
-    places = keys.join(shared, "key", "left_semi").groupBy("id").agg(F.collect_set("at").alias("places"))
+    places = keys.join(shared.filter(F.col("count") <= COMMON), "key", "left_semi").groupBy("id").agg(F.collect_set("at").alias("places"))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = texts.join(stored(places, "suffix-places"), "id").mapInArrow(
         lambda batches: _sorted_runs(batches, length, parts),
         "part int, shared array<int>, sizes array<int>, rest binary, before binary, befores array<int>, copies array<int>, ids array<long>, at array<int>",
     )
-    return runs.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _merged(batches, length), "id long, start int, stop int")
+    spans = runs.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _merged(batches, length), "id long, start int, stop int")
+    return spans.unionByName(common_spans(texts, length, common)) if len(common) else spans
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
