@@ -101,6 +101,16 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without later copies, all columns kept; ids are taken as unique."""
-    dropped = find_copies(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of each group with equal texts, all columns kept.
+
+    The row with the smallest id stays; ids may be null or repeat.
+    """
+    found = find_copies(docs, id_col, text_col).groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"), "kept").count()
+    # Rows to drop, and rows that repeat both id and text, of which one stays.
+    marked = stored(found.filter(~F.col("kept") | (F.col("count") > 1)).select("_id", "_sha", "kept"), "text-copies")
+    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.sha2(normal_text(docs[text_col]), 256) == F.col("_sha"))
+    single = docs.join(marked, same, "left_anti")
+    repeated = marked.filter("kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, same).dropDuplicates(["_sha"]).select(*(docs[f"`{c}`"] for c in docs.columns)))
