@@ -3,8 +3,8 @@
 Every text gets a 64-bit key.  The index files hold the keys that several
 rows share, one folder per bucket; a bucket is a range of keys, and the
 directory that maps the leading key bits to buckets doubles until no bucket is
-overfull.  One task owns each range.  Rows that share a key are chained by
-their actual bytes, so two texts whose keys collide stay apart.
+overfull.  The index tells which rows may have copies; these are grouped by key
+and actual bytes, so two texts whose keys collide stay apart.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = rows.groupBy("key").count().filter("count > 1").select("key")
     index = write_index(shared, bucket_keys)
     # Partial aggregation keeps one row per text and map task, so a text that
-    # fills a third of the table reaches its owner as a few rows.
+    # fills a third of the table is shuffled as a few rows.
     chains = stored(
         source.withColumn("key", F.xxhash64("norm"))
         .join(index, "key", "left_semi")
