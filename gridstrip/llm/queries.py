@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstrip.llm import chunk_dedup, exact_dedup, language_id, line_runs, mixing, near_dedup, quality_rules, suffix_dedup, token_files, word_table
+from gridstrip.llm import (
+    chunk_dedup,
+    collocations,
+    exact_dedup,
+    fill_middle,
+    language_id,
+    line_runs,
+    mixing,
+    near_dedup,
+    quality_rules,
+    suffix_dedup,
+    token_files,
+    word_table,
+)
 from gridstrip.llm.storage import fresh_path
 
 #: Ends each document in token files.
@@ -90,3 +103,18 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     cut = suffix_dedup.cut_repeated_bytes(documents(spark, folder), length=400)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
     return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def attracting_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(documents(spark, folder).select("text", "lang"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle texts as digests, with the digest of what they restore to."""
+    cut = fill_middle.fill_in_middle(documents(spark, folder).select("doc_id", "text"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
