@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked through in slices of about so many bytes; a single text may be longer.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,18 +55,21 @@ def find_words(data: np.ndarray, edges: np.ndarray, kinds: np.ndarray, written:
     """
     kind = kinds[data]
     inside = kind == 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
     heads = edges[:-1][np.diff(edges) > 0]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
     first[heads] = inside[heads]
+    tails = heads[heads > 0] - 1
+    last[tails] = inside[tails]
     starts = np.flatnonzero(first)
-    bounds = np.cumsum(inside)[starts] - 1 if len(starts) else np.empty(0, np.int64)
+    sizes = np.flatnonzero(last) + 1 - starts
     spelled = written[data[inside]]
-    offsets = np.concatenate([bounds, [len(spelled)]]).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
     array = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(spelled)])
     coded = array.dictionary_encode()
     rows = np.searchsorted(edges, starts, "right") - 1
-    passed = np.cumsum(kind == 2)[starts] if len(starts) else np.empty(0, np.int64)
+    passed = np.searchsorted(np.flatnonzero(kind == 2), starts)
     breaks = np.ones(len(starts), bool)
     breaks[1:] = (np.diff(passed) > 0) | (np.diff(rows) > 0)
-    return Words(coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist(), starts, np.diff(offsets), breaks, rows)
+    return Words(coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist(), starts, sizes, breaks, rows)
