@@ -5,12 +5,12 @@ window of ``most_words`` words, padded where its piece of text ends.  A phrase
 occurs as often as windows begin with it, so one ROLLUP over the window's
 columns sums the counts of all shorter phrases; they are never listed apart.
 
-Most windows hold a pair of neighbours that is rare, and no phrase across such
-a pair can reach the least count.  So windows are padded from there on, which
-changes no count that matters and leaves few different ones.  Pairs are
-counted first, by a hash of 32 bits.  Those that are frequent set a bit in a
-table of fixed size that every task gets; where two pairs share a bit, windows
-stay longer than they need to.
+Most windows hold a rare run of two or three words, and no phrase across such a
+run can reach the least count.  So windows are padded from there on, which
+changes no count that matters and leaves few different ones.  Runs of two words
+are counted first, by a hash of 32 bits, then those of three whose pairs are
+frequent.  Frequent runs set a bit in a table of fixed size that every task
+gets; where two runs share a bit, windows stay longer than they need to.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from gridstrip.llm.storage import stored
 from gridstrip.llm.text_bytes import Words, find_words, slices, utf8
 
-#: Bits of the table of frequent pairs: 8 MB, whatever the size of the corpus.
+#: Bits of each table of frequent runs: 8 MB, whatever the size of the corpus.
 TABLE_BITS = 1 << 26
+#: Windows are padded where a run of so many words is rare, or a shorter one.
+LONGEST_RUN = 3
 #: Bytes that end a piece of text; phrases do not cross them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PAD = ""
@@ -52,19 +54,38 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
                 yield lang, find_words(*utf8(texts.slice(first, size)), _KINDS, _LOWER)
 
 
-def _pair_hashes(lang: str, words: Words) -> np.ndarray:
-    """A hash of 32 bits for each word and the next one, the same in every task."""
+def _word_hashes(lang: str, words: Words) -> np.ndarray:
+    """A hash of each word, the same in every task."""
     seed = xxhash.xxh32_intdigest(lang)
-    own = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words.distinct], np.uint64)[words.codes]
-    mixed = (own[:-1] ^ (own[1:] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + own[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed >> np.uint64(32)).astype(np.uint32)
+    return np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words.distinct], np.uint64)[words.codes]
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_hashes(own: np.ndarray, size: int) -> np.ndarray:
+    """A hash of 32 bits for the run of ``size`` words that each word heads; runs past the end get any."""
+    mixed = own
+    for step in range(1, size):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(own, -step)
+    return (mixed * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)).astype(np.uint32)
+
+
+def _frequent_runs(own: np.ndarray, breaks: np.ndarray, tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For 2, 3, ... words, one size for each table, which words head a frequent run; and which may head one of the next size."""
+    found, able = [], np.append(~breaks[1:], False)
+    for size, table in enumerate(tables, 2):
+        slot = _run_hashes(own, size) & np.uint32(TABLE_BITS - 1)
+        found.append(able & ((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))
+        able = found[-1] & np.append(found[-1][1:], False)
+    return found, able
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each run occurs that is one word longer than the last table's."""
     for lang, words in _words(batches):
-        if len(words.codes) > 1:
-            found, counts = np.unique(_pair_hashes(lang, words)[~words.breaks[1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(counts, pa.int64())], ["pair", "n"])
+        if len(words.codes):
+            own = _word_hashes(lang, words)
+            able = _frequent_runs(own, words.breaks, tables)[1]
+            runs, counts = np.unique(_run_hashes(own, len(tables) + 2)[able], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int32)), pa.array(counts, pa.int64())], ["run", "n"])
 
 
 def _codes(columns: list[np.ndarray]) -> np.ndarray:
@@ -75,16 +96,15 @@ def _codes(columns: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _windows(batches: Iterator[pa.RecordBatch], table: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray], most: int) -> Iterator[pa.RecordBatch]:
     """Padded windows and their counts within a slice of texts."""
     names = [f"w{i}" for i in range(1, most + 1)]
     for lang, words in _words(batches):
         total = len(words.codes)
         if not total:
             continue
-        slot = _pair_hashes(lang, words) & np.uint32(TABLE_BITS - 1)
-        goes_on = np.zeros(total, bool)
-        goes_on[:-1] = ~words.breaks[1:] & ((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1)
+        runs, _ = _frequent_runs(_word_hashes(lang, words), words.breaks, tables)
+        goes_on = runs[0]
         spelled = pa.array([*words.distinct, b""], pa.binary()).cast(pa.string())
         pad = len(words.distinct)
         single = np.bincount(words.codes[~goes_on], minlength=pad)
@@ -98,7 +118,9 @@ def _windows(batches: Iterator[pa.RecordBatch], table: np.ndarray, most: int) ->
             continue
         columns, alive = [words.codes[at].astype(np.int64)], np.ones(len(at), bool)
         for step in range(1, most):
-            alive &= goes_on[np.minimum(at + step - 1, total - 1)]
+            # The longest run that ends with the next word must be frequent.
+            size = min(step, len(runs))
+            alive &= runs[size - 1][np.minimum(at + step - size, total - 1)]
             columns.append(np.where(alive, words.codes[np.minimum(at + step, total - 1)], pad))
         _, example, counts = np.unique(_codes(columns), return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
@@ -107,12 +129,13 @@ def _windows(batches: Iterator[pa.RecordBatch], table: np.ndarray, most: int) ->
         )
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """The table of pairs that occur ``least`` times, as bytes of TABLE_BITS bits."""
-    pairs = texts.mapInArrow(_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+def frequent_runs(texts: DataFrame, least: int, tables: list[np.ndarray]) -> np.ndarray:
+    """The table, TABLE_BITS bits as bytes, of runs that occur ``least`` times and are one word longer than the last table's."""
+    counted = texts.mapInArrow(lambda batches: _count_runs(batches, tables), "run int, n long")
+    often = counted.groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     # Bitmap positions count from 1.
-    slot = F.col("pair").cast("long").bitwiseAND(F.lit(TABLE_BITS - 1)) + 1
-    parts = pairs.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    slot = F.col("run").cast("long").bitwiseAND(F.lit(TABLE_BITS - 1)) + 1
+    parts = often.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     table = np.zeros(TABLE_BITS // 8, np.uint8)
     # At most TABLE_BITS bits come to the driver.
     for part, bits in parts.collect():
@@ -127,10 +150,12 @@ def phrase_counts(docs: DataFrame, least: int, most_words: int = 5, text_col: st
     language has no word and counts all words.
     """
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"))
-    table = frequent_pairs(texts, least)
+    tables: list[np.ndarray] = []
+    while len(tables) < min(LONGEST_RUN, most_words) - 1:
+        tables.append(frequent_runs(texts, least, list(tables)))
     words = [f"w{i}" for i in range(1, most_words + 1)]
     schema = ", ".join(["lang string", *(f"{w} string" for w in words), "n long"])
-    windows = texts.mapInArrow(lambda batches: _windows(batches, table, most_words), schema)
+    windows = texts.mapInArrow(lambda batches: _windows(batches, tables, most_words), schema)
     longest = windows.groupBy("lang", *words).agg(F.sum("n").alias("n"))
     summed = longest.rollup("lang", *words).agg(F.sum("n").alias("n")).filter("lang is not null")
     # A sum over windows that are padded within the phrase is none of a phrase.
