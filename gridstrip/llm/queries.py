@@ -23,6 +23,7 @@ from gridstrip.llm import (
     quality_rules,
     suffix_dedup,
     token_files,
+    toxicity,
     word_table,
 )
 from gridstrip.llm.storage import fresh_path
@@ -118,3 +119,12 @@ def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is; a fifth of them, by a checksum of the id, is never learned from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs = documents(spark, folder).select("doc_id", "text")
+    model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
+    found = toxicity.tag_toxic(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "toxic_spans")
