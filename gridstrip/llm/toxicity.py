@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridstrip.llm import random_field as field
+from gridstrip.llm.storage import stored
 from gridstrip.llm.text_bytes import Words, find_words, slices, utf8
 
 #: The model learns from at most so many documents, taken by a hash of their id.
@@ -155,7 +156,8 @@ def learn(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str =
     """Learn from the labelled documents for which ``learn_from``, a condition on the id column, holds."""
     labelled = labels.filter(learn_from & F.col("toxic").isin(0, 1)).groupBy(id_col).agg(F.max("toxic").cast("int").alias("toxic"))
     taken = labelled.orderBy(F.xxhash64(id_col), id_col).limit(TRAIN_ROWS)
-    train = docs.select(id_col, F.col(text_col).alias("text")).join(taken, id_col).select("text", "toxic")
+    # No more than TRAIN_ROWS ids are sent to all tasks.
+    train = stored(docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(taken), id_col).select("text", "toxic"), "toxic-labelled")
     plain, toxic = train.agg(*(F.count_if(F.col("toxic") == y) for y in (0, 1))).first()
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("plain") + 0.5) / (plain + 1))
     counted = train.mapInArrow(_count_beginnings, "beginning string, plain long, toxic long").groupBy("beginning").agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic"))
