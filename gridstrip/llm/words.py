@@ -67,9 +67,13 @@ class WordEncoder:
         size = self.tok.get_vocab_size()
         self.closes = np.array([(self.tok.id_to_token(i) or "").endswith("</w>") for i in range(size)])
 
+    def normalised(self, word: str) -> str:
+        """The word as the tokenizer splits it; some letters become a letter and a mark, which part words."""
+        return self.tok.normalizer.normalize_str(word) if self.tok.normalizer else word
+
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each word has, and all ids in order."""
-        plain = np.array([w.isalpha() and w.lower().isalpha() for w in words], bool)
+        plain = np.array([w.isalpha() and (w.isascii() or self.normalised(w).isalpha()) for w in words], bool)
         # A word of letters alone ends with its only closing id, so many of
         # them can share a call.
         letters = [w for w, p in zip(words, plain) if p]
