@@ -23,6 +23,7 @@ from gridstrip.operators import (
     entitlements,
     headroom,
     ingest,
+    movements,
     pricing,
     reshape,
     uploads,
@@ -38,6 +39,11 @@ from gridstrip.streaming import jobs as streams
 AS_OF = "2026-06-30"
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for what one run writes."""
+    return scratch_path(spark, name, uuid.uuid4().hex)
+
+
 def around_the_clock_job(spark: SparkSession, root: str) -> DataFrame:
     """Derived 7x24 price of every energy version, month and series."""
     return energy.around_the_clock(Store(spark, root).energy_curves)
@@ -99,6 +105,20 @@ def file_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     return uploads.file_manifest(Store(spark, root).file_arrivals)
 
 
+def intraday_revisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """What later versions of an operating day changed, for energy, charges and tariffs."""
+    s = Store(spark, root)
+    return versions.intraday_revisions(entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves))
+
+
+def curve_volatility_job(spark: SparkSession, root: str) -> DataFrame:
+    return movements.curve_volatility(Store(spark, root).energy_curves)
+
+
+def curve_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return movements.curve_gaps(Store(spark, root).energy_curves)
+
+
 def upload_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return uploads.upload_audit(Store(spark, root).file_arrivals)
 
@@ -186,6 +206,12 @@ def apply_entitlements_job(spark: SparkSession, root: str, as_of: str = "2026-06
     return entitlements.apply_entitlements(rows, s.user_accounts, s.user_grants, as_of)
 
 
+def apply_grant_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The entitlements after all requested changes."""
+    s = Store(spark, root)
+    return entitlements.apply_grant_changes(s.user_grants, s.grant_changes)
+
+
 def entitlement_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     cat = entitlements.stored_rows(energy=s.energy_curves, charges=s.charge_curves)
@@ -274,12 +300,21 @@ def period_over_period_job(spark: SparkSession, root: str) -> DataFrame:
 
 def download_energy_job(spark: SparkSession, root: str, as_of: str = "2026-06-01") -> DataFrame:
     s = Store(spark, root)
-    return downloads.download_energy(s.energy_curves, s.user_accounts, s.user_grants, as_of)
+    rows = downloads.download_energy(s.energy_curves, s.user_accounts, s.user_grants, as_of)
+    return runs.write_user_sheets(rows, _run_folder(spark, "energy-sheets"), ["market"])
 
 
 def download_nonenergy_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     s = Store(spark, root)
-    return downloads.download_nonenergy(s.charge_curves, s.user_accounts, s.user_grants, as_of)
+    rows = downloads.download_nonenergy(s.charge_curves, s.user_accounts, s.user_grants, as_of)
+    return runs.write_user_sheets(rows, _run_folder(spark, "nonenergy-sheets"), ["market"])
+
+
+def download_hourly_job(spark: SparkSession, root: str, as_of: str = "2026-06-01") -> DataFrame:
+    """Hourly and factor rows of the latest versions per user, written as one sheet per user, family and market."""
+    s = Store(spark, root)
+    rows = downloads.download_hourly(s.hourly_curves, s.factor_curves, s.series_keys, s.user_accounts, s.user_grants, as_of)
+    return runs.write_user_sheets(rows, _run_folder(spark, "hourly-sheets"), ["family", "market"])
 
 
 def admit_versions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +331,7 @@ def _landed(spark: SparkSession, root: str, store: str, *families: str) -> DataF
     s = Store(spark, root)
     named = uploads.file_manifest(s.file_arrivals).where(F.col("valid") & F.col("family").isin(*families))
     arrivals = s.file_arrivals.join(named.select("file_id"), "file_id", "left_semi")
-    out = scratch_path(spark, "landing", uuid.uuid4().hex)
+    out = _run_folder(spark, "landing")
     _, stores = runs.run_landing(
         arrivals, s.sheet_lines, s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers,
         s.hourly_curves, s.factor_curves, s.series_keys, out, list(families),
@@ -406,7 +441,7 @@ def home_dashboard_job(spark: SparkSession, root: str, today: str = AS_OF) -> Da
 
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = scratch_path(spark, name, uuid.uuid4().hex)
+    run = _run_folder(spark, name)
     return f"{run}/out", f"{run}/checkpoint"
 
 

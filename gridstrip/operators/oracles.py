@@ -38,6 +38,10 @@ ORACLE_FILES = {
     "upload_audit": "upload_audit.sql",
     "extract_curves": "extract_curves.sql",
     "state_spread": "state_spread.sql",
+    "intraday_revisions": "intraday_revisions.sql",
+    "curve_volatility": "curve_volatility.sql",
+    "curve_gaps": "curve_gaps.sql",
+    "download_hourly": "download_hourly.sql",
 }
 
 # Statements built on another one: placeholder -> the statement it stands for.

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstrip.functions.columns import open_end, operating_day
+from gridstrip.functions.labels import D9
+from gridstrip.session import small_side
 
 # Families priced for a contract, in pricing order.
 PRICING_FAMILIES = ["energy", "nonenergy", "rec", "loadprofile", "shaping", "vlr", "lineloss"]
@@ -165,6 +167,38 @@ def cob_availability(energy: DataFrame, day_from: str, day_to: str) -> DataFrame
     )
 
 
+def intraday_revisions(rows: DataFrame) -> DataFrame:
+    """What each version changed against the version of the same operating day that it replaced.
+
+    ``rows`` has family, market, curvestart, month, the nine labels and data.
+    Every version takes part twice, as the new side of its own comparison and
+    as the base of the next one, so a single aggregation over versions and
+    values finds all differences.  Of a value that a version repeats, the
+    smallest data counts; null differs from every number.
+    """
+    value = ["month", *D9]
+    version = ["family", "market", "curvestart"]
+    by_day = Window.partitionBy("family", "market", operating_day("curvestart")).orderBy("curvestart")
+    listed = rows.select(*version).distinct().withColumns({"before": F.lag("curvestart").over(by_day), "after": F.lead("curvestart").over(by_day)})
+    replaced = small_side(listed.where("before is not null or after is not null"))
+    sides = F.filter(
+        F.array(
+            F.struct(F.when(F.col("before").isNotNull(), F.col("curvestart")).alias("version"), F.col("before").alias("base"), F.lit(True).alias("is_new")),
+            F.struct(F.col("after").alias("version"), F.col("curvestart").alias("base"), F.lit(False).alias("is_new")),
+        ),
+        lambda side: side["version"].isNotNull(),
+    )
+    paired = rows.join(replaced, version).select("family", "market", *value, "data", F.explode(sides).alias("side"))
+    compared = paired.groupBy("family", "market", F.col("side.version").alias("curvestart"), F.col("side.base").alias("base_version"), *value).agg(
+        F.min(F.when(F.col("side.is_new"), F.col("data"))).alias("new"),
+        F.min(F.when(~F.col("side.is_new"), F.col("data"))).alias("old"),
+        F.bool_or("side.is_new").alias("_in_new"),
+        F.bool_or(~F.col("side.is_new")).alias("_in_base"),
+    )
+    change = F.when(~F.col("_in_base"), "added").when(~F.col("_in_new"), "removed").when(~F.col("new").eqNullSafe(F.col("old")), "changed")
+    return compared.withColumn("change", change).where("change is not null").select(*version, "base_version", "change", *value, "old", "new")
+
+
 def roll_back_weekend(day) -> F.Column:
     """Saturday and Sunday move back to the preceding Friday."""
     wd = F.weekday(day)

@@ -30,6 +30,7 @@ def _overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "p
         df.hint("rebalance", *(F.col(c) for c in by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("header", fmt == "csv")
         .partitionBy(*by)
         .format(fmt)
         .save(path)
@@ -118,6 +119,13 @@ def write_user_downloads(rows: DataFrame, out: str) -> None:
     _overwrite_partitions(recs, out, ["user", "ISO"], fmt="json")
 
 
+def write_user_sheets(rows: DataFrame, out: str, by: list[str]) -> DataFrame:
+    """One CSV sheet per user and ``by`` (market, or family and market); returns the rows written."""
+    rows = materialize(rows)
+    _overwrite_partitions(rows, out, ["user_name", *by], fmt="csv")
+    return rows
+
+
 def write_price_sheets(hourly_prices: DataFrame, summary: DataFrame, out: str) -> None:
     """One hourly and one summary CSV folder per priced request."""
     for name, df in (("hourly", hourly_prices), ("summary", summary)):

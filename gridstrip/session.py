@@ -13,6 +13,7 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -96,3 +97,13 @@ def materialize(df):
     checkpoint_dir(spark)
     _ensure_context_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def small_side(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """``df``, written once and sent to all tasks in the next join if it has no more than ``most_rows`` rows.
+
+    For narrow tables that are small as a rule (versions, catalogs, admins) but
+    have no bound.  Beyond ``most_rows`` the join is left to the planner.
+    """
+    written = materialize(df)
+    return F.broadcast(written) if written.count() <= most_rows else written

@@ -24,6 +24,7 @@ TABLES = {
     "factor_curves": "VLR uplift percents and line-loss factors",
     "user_accounts": "users, roles and status",
     "user_grants": "entitlements per user and series",
+    "grant_changes": "requested changes to entitlements",
     "price_requests": "raw rows of uploaded pricing requests",
 }
 
