@@ -326,17 +326,16 @@ def scan_sheets_job(spark: SparkSession, root: str) -> DataFrame:
     return sheets.scan_sheets(Store(spark, root).sheet_lines)
 
 
-def _landed(spark: SparkSession, root: str, store: str, *families: str) -> DataFrame:
-    """Land the files of some families in a fresh folder and return the rows now in their store."""
-    s = Store(spark, root)
+def _landed(spark: SparkSession, root: str, table: str, *families: str, places: tuple[str, ...] = ("col",)) -> DataFrame:
+    """Land the files of some families in a fresh folder and return the rows that a table got, with their places in the sheet."""
+    s = Store(spark, root, _run_folder(spark, "landing"))
     named = uploads.file_manifest(s.file_arrivals).where(F.col("valid") & F.col("family").isin(*families))
-    arrivals = s.file_arrivals.join(named.select("file_id"), "file_id", "left_semi")
-    out = _run_folder(spark, "landing")
-    _, stores = runs.run_landing(
-        arrivals, s.sheet_lines, s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers,
-        s.hourly_curves, s.factor_curves, s.series_keys, out, list(families),
-    )
-    return stores[store]
+    runs.run_landing(s, list(families), s.file_arrivals.join(named.select("file_id"), "file_id", "left_semi"))
+    rows = s.landed_rows(table)
+    if table == "hourly_curves":
+        # VLR percents land beside the line losses.
+        rows = rows.unionByName(s.landed_rows("factor_curves"), allowMissingColumns=True)
+    return rows.select("file_id", *places, *(c for c in rows.columns if c not in ("file_id", "col", "line")))
 
 
 def ingest_energy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -344,11 +343,11 @@ def ingest_energy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_nonenergy_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    return _landed(spark, root, "nonenergy_curves", "nonenergy")
+    return _landed(spark, root, "charge_curves", "nonenergy")
 
 
 def ingest_rec_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    return _landed(spark, root, "rec_curves", "rec")
+    return _landed(spark, root, "charge_curves", "rec")
 
 
 def ingest_ptc_sheets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -356,15 +355,22 @@ def ingest_ptc_sheets_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_matrix_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    return _landed(spark, root, "matrix_offers", "matrix")
+    return _landed(spark, root, "matrix_offers", "matrix", places=("col", "line"))
 
 
 def ingest_hourly_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    return _landed(spark, root, "hourly_curves", *ingest.HOURLY_FAMILIES)
+    return _landed(spark, root, "hourly_curves", *ingest.HOURLY_FAMILIES).select(*ingest.HOURLY_COLUMNS)
 
 
 def ingest_line_losses_job(spark: SparkSession, root: str) -> DataFrame:
-    return _landed(spark, root, "factor_curves", "lineloss")
+    return _landed(spark, root, "factor_curves", "lineloss", places=("line",))
+
+
+def land_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land all that has arrived, of every family, and list what is stored afterwards."""
+    s = Store(spark, root, _run_folder(spark, "landing"))
+    runs.run_landing(s)
+    return runs.stored_versions(s)
 
 
 def quarantine_files_job(spark: SparkSession, root: str) -> DataFrame:

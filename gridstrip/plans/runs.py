@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstrip.functions.columns import operating_day
@@ -20,6 +21,7 @@ from gridstrip.operators.pricing import REQUEST_KEYS
 from gridstrip.operators.versions import ACCEPTED
 from gridstrip.session import materialize, read_if_there
 from gridstrip.sources.exports import export_records, sheet_lines, write_sheets
+from gridstrip.sources.tables import Store
 
 VERSION_KEY = "yyyyMMddHHmmss"
 
@@ -49,56 +51,40 @@ def batch_key(arrivals: DataFrame) -> str:
     return f"{first or 0}-{n}-{(mix or 0) & (1 << 64) - 1:016x}"
 
 
-def store_accepted(
-    parsed: dict[str, DataFrame], verdicts: DataFrame, series_keys: DataFrame, batch: Column, out: str
-) -> dict[str, DataFrame]:
+def store_accepted(parsed: dict[str, DataFrame], verdicts: DataFrame, series_keys: DataFrame, batch: Column, out: str) -> None:
     """Write the rows of accepted files to their family stores under ``out``, and new series to ``series_keys``.
 
-    A version is accepted once, so its partition belongs to one batch.  Returns
-    the stores as they now stand, by name.
+    A version is accepted once, so its partition belongs to one batch.
     """
     stores, new_series = ingest.accepted_rows(parsed, verdicts, series_keys)
     _overwrite_partitions(new_series.withColumn("batch", batch), os.path.join(out, "series_keys"), ["batch"])
-    written = {}
     for name, rows in stores.items():
-        keyed, path = _with_version_keys(rows), os.path.join(out, name)
         # Several families may share a store, a market and a version's time.
-        families = ["family"] if name in ("hourly_curves", "factor_curves") else []
-        _overwrite_partitions(keyed, path, [*families, "market", "operating_day", "version"])
-        written[name] = rows.sparkSession.read.schema(keyed.schema).parquet(path).select(*rows.columns)
-    return written
-
-
-def run_landing(
-    arrivals: DataFrame,
-    lines: DataFrame,
-    energy: DataFrame,
-    charges: DataFrame,
-    tariffs: DataFrame,
-    offers: DataFrame,
-    hourly: DataFrame,
-    factors: DataFrame,
-    series_keys: DataFrame,
-    out: str,
-    families: list[str] | None = None,
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Land a batch: verdicts to the arrival log, accepted rows to their family stores,
-    rejected files to quarantine, accepted versions announced.
-
-    Returns the verdicts and the family stores.  Folders under ``out``:
-    ``arrival_log``, ``quarantine``, ``announced``, ``series_keys`` (new series)
-    and one folder per family store partitioned by market, operating day and
-    version.  ``families`` names the families of the batch, where known.
+        families = ["family"] if "family" in rows.columns else []
+        _overwrite_partitions(_with_version_keys(rows), os.path.join(out, name), [*families, "market", "operating_day", "version"])
+
+
+def run_landing(store: Store, families: list[str] | None = None, arrivals: DataFrame | None = None) -> None:
+    """Land what has arrived: accepted rows to their family stores, rejected files to quarantine,
+    accepted versions announced, and last the verdicts to the arrival log, from when on readers see the batch.
+
+    ``store.landed`` names the folder to write to.  Files are judged against
+    everything stored, landed rows included; files in the log are never judged
+    again, so a second run adds nothing, and one after a failure writes over
+    what the failed one left.  ``families`` names the families of the batch,
+    where known; ``arrivals`` limits the batch to some rows of the upload log.
     """
-    versions = ingest.store_versions(energy, charges, tariffs, offers, hourly, factors)
-    checked, parsed = ingest.parse_batch(arrivals, lines, families)
+    out, log = store.landed, store.arrival_log()
+    arrivals = materialize((store.file_arrivals if arrivals is None else arrivals).join(log, "file_id", "left_anti"))
+    if arrivals.isEmpty():
+        return
+    versions = ingest.store_versions(
+        store.energy_curves, store.charge_curves, store.tariff_curves, store.matrix_offers, store.hourly_curves, store.factor_curves
+    )
+    checked, parsed = ingest.parse_batch(arrivals, store.sheet_lines, families)
     verdicts = materialize(ingest.landing_verdicts(arrivals, checked, versions))
     batch = F.lit(batch_key(arrivals))
-    stores = store_accepted(parsed, verdicts, series_keys, batch, out)
-    log = verdicts.join(arrivals.select("file_id", "user_name", "arrived_at"), "file_id")
-    _overwrite_partitions(
-        log.withColumn("arrival_day", F.to_date("arrived_at")).withColumn("batch", batch), os.path.join(out, "arrival_log"), ["arrival_day", "batch"]
-    )
+    store_accepted(parsed, verdicts, store.series_keys, batch, out)
     _overwrite_partitions(
         verdicts.where(F.col("verdict") == "rejected").withColumn("family_key", F.coalesce("family", F.lit("unknown"))).withColumn("batch", batch),
         os.path.join(out, "quarantine"),
@@ -110,7 +96,29 @@ def run_landing(
         os.path.join(out, "announced"),
         ["family", "batch"],
     )
-    return verdicts, stores
+    judged = verdicts.join(arrivals.select("file_id", "user_name", "arrived_at"), "file_id")
+    _overwrite_partitions(judged.withColumn("batch", batch), os.path.join(out, "arrival_log"), ["batch"])
+
+
+def stored_versions(store: Store) -> DataFrame:
+    """The inventory of a store: one row per version, with its rows, the sum of their data and the file it landed with."""
+    tables = [
+        store.energy_curves.select(F.lit("energy").alias("family"), "market", "curvestart", "data"),
+        store.tariff_curves.select(F.lit("ptc").alias("family"), "market", "curvestart", "data"),
+        store.matrix_offers.select(F.lit("matrix").alias("family"), "market", "curvestart", "data"),
+        *(t.select("family", "market", "curvestart", "data") for t in (store.charge_curves, store.hourly_curves, store.factor_curves)),
+    ]
+    key = ["family", "market", "curvestart"]
+    sums = [t.groupBy(*key).agg(F.count("*").alias("rows"), F.sum("data").cast("decimal(30,10)").alias("total")) for t in tables]
+    # Line losses hold for all markets, which rows spell ``all`` and file names ALL.
+    market = F.when(F.col("family") == "lineloss", "all").otherwise(F.col("market")).alias("market")
+    files = store.arrival_log().where(F.col("verdict").isin(ACCEPTED)).select("family", market, "curvestart", "file_id")
+    newest = F.max("curvestart").over(Window.partitionBy("family", "market", operating_day("curvestart")))
+    return (
+        reduce(DataFrame.unionByName, sums)
+        .join(files, key, "left")
+        .select(*key, "file_id", "rows", "total", (F.col("curvestart") == newest).alias("is_current"))
+    )
 
 
 def write_user_downloads(rows: DataFrame, out: str) -> None:

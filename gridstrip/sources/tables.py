@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridstrip.session import read_if_there
+
 # Stored tables and what they hold.
 TABLES = {
     "file_arrivals": "upload log: one row per landed file",
@@ -38,14 +40,52 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+#: Where landed rows come from: their file, and their column or line in it.
+ORIGIN = "file_id bigint, col int, line int"
+#: Stored tables that landing adds rows to.
+LANDED = ["energy_curves", "charge_curves", "tariff_curves", "matrix_offers", "hourly_curves", "factor_curves"]
+ARRIVAL_LOG = (
+    "file_id bigint, file_name string, family string, market string, curvestart timestamp_ntz, verdict string, "
+    "reason string, user_name string, arrived_at timestamp_ntz, batch string"
+)
+
+
 class Store:
-    """Lazy accessor for the tables of one store folder."""
+    """Lazy accessor for the tables of one store folder.
+
+    ``landed`` names a folder that landing runs write to.  Tables then hold its
+    rows as well, but only those of batches whose verdicts are in the arrival
+    log.  That log is written last, so a batch shows as a whole or not at all.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landed: str | None = None):
         self.spark = spark
         self.root = root
+        self.landed = landed
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in TABLES:
+            raise AttributeError(name)
+        stored = read_table(self.spark, self.root, name)
+        if self.landed is None or name not in [*LANDED, "series_keys"]:
+            return stored
+        return stored.unionByName(self.landed_rows(name).select(*stored.columns))
+
+    def arrival_log(self) -> DataFrame:
+        """Verdicts of all files that landed in whole batches."""
+        return self._landed_table("arrival_log", ARRIVAL_LOG)
+
+    def landed_rows(self, name: str) -> DataFrame:
+        """What landing added to a table, with the file of each row; new series with their batch."""
+        stored = read_table(self.spark, self.root, name).schema
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored)
+        if name == "series_keys":
+            whole = self.arrival_log().select("batch").distinct()
+            return self._landed_table(name, f"{columns}, batch string").join(whole, "batch", "left_semi").select(*stored.names, "batch")
+        accepted = self.arrival_log().where("verdict in ('insert', 'supersede')").select("file_id")
+        rows = self._landed_table(name, f"{columns}, {ORIGIN}").join(accepted, "file_id", "left_semi")
+        return rows.select("file_id", "col", "line", *stored.names)
+
+    def _landed_table(self, name: str, schema: str) -> DataFrame:
+        found = read_if_there(self.spark, os.path.join(self.landed, name), schema)
+        return self.spark.createDataFrame([], schema) if found is None else found

@@ -8,32 +8,49 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from gridstrip.operators import ingest
-from gridstrip.plans import runs
+from gridstrip.operators import uploads
+from gridstrip.plans import downloads, runs
 from gridstrip.sources.tables import Store
 
 DIGESTS = "user_name string, position int, location string, market string, shift decimal(21,10), pct decimal(10,2), direction string"
 
 
-def test_landing_writes_accepted_rows_and_log(spark, sf001):
-    s = Store(spark, sf001)
-    out = tempfile.mkdtemp(prefix="landing-test-")
-    verdicts, _ = runs.run_landing(
-        s.file_arrivals, s.sheet_lines, s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers,
-        s.hourly_curves, s.factor_curves, s.series_keys, out,
-    )
-    log = spark.read.parquet(os.path.join(out, "arrival_log"))
-    assert log.count() == s.file_arrivals.count() == verdicts.count()
-    expected = ingest.ingest_energy_sheets(s.file_arrivals, s.sheet_lines, s.energy_curves)
-    schema = runs._with_version_keys(expected).schema
-    stored = spark.read.schema(schema).parquet(os.path.join(out, "energy_curves"))
-    assert stored.count() == expected.count()
-    # Running the same batch again replaces its partitions instead of adding rows.
-    runs.run_landing(
-        s.file_arrivals, s.sheet_lines, s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers,
-        s.hourly_curves, s.factor_curves, s.series_keys, out,
-    )
-    assert spark.read.schema(schema).parquet(os.path.join(out, "energy_curves")).count() == expected.count()
+def test_landing_in_batches(spark, sf001):
+    """Two batches and a repeat of the first: nothing lands twice, and readers see what landed."""
+    before = Store(spark, sf001)
+    store = Store(spark, sf001, os.path.join(tempfile.mkdtemp(prefix="landing-test-"), "landed"))
+    named = uploads.file_manifest(store.file_arrivals).where("valid").select("file_id", "family", "market", "curvestart")
+    hourly = store.file_arrivals.join(named.where("family in ('vlr', 'loadprofile', 'nonenergy')"), "file_id", "left_semi")
+    ids = sorted(r.file_id for r in hourly.join(store.sheet_lines, "file_id", "left_semi").collect())
+    first, second = (hourly.where(F.col("file_id").isin(part)) for part in (ids[::2], ids[1::2]))
+    runs.run_landing(store, arrivals=first)
+    seen = store.arrival_log().count()
+    assert seen == len(ids[::2]) and store.arrival_log().where("verdict = 'insert'").count() > 0
+    runs.run_landing(store, arrivals=second)
+    listed = sorted(map(tuple, runs.stored_versions(store).where("file_id is not null").collect()))
+    runs.run_landing(store, arrivals=first)
+    assert sorted(map(tuple, runs.stored_versions(store).where("file_id is not null").collect())) == listed
+    assert store.arrival_log().count() == len(ids)
+
+    # Every version that landed is read with the rows stored before, and hourly series have one id each.
+    for table in ("charge_curves", "hourly_curves", "factor_curves"):
+        new = getattr(store, table).exceptAll(getattr(before, table))
+        assert new.count() == store.landed_rows(table).count() > 0
+        assert getattr(before, table).exceptAll(getattr(store, table)).count() == 0
+    assert store.factor_curves.where("family = 'vlr'").count() > before.factor_curves.where("family = 'vlr'").count()
+    keys = store.series_keys
+    assert keys.count() == keys.select("series_id").distinct().count()
+    newest = max(r[2] for r in listed if r[0] == "nonenergy")
+    rows = downloads.download_nonenergy(store.charge_curves, store.user_accounts, store.user_grants, "2026-06-30")
+    assert rows.where(F.col("curvestart") == newest).count() > 0
+
+
+def test_rows_of_a_batch_without_its_log_stay_hidden(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="landing-test-")
+    stored = Store(spark, sf001).charge_curves
+    # As a run leaves it that stops before its verdicts are written.
+    stored.limit(5).selectExpr("*", "cast(7 as bigint) as file_id", "1 as col").write.parquet(os.path.join(folder, "charge_curves"))
+    assert Store(spark, sf001, folder).charge_curves.count() == stored.count()
 
 
 def test_digests_are_queued_once_per_day(spark):
