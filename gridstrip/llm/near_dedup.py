@@ -7,10 +7,14 @@
    buckets that hold it; most groups of copies connect that way.
 3. Members of different components that share a hub may still be linked.  What
    two texts have in common is at most what the hub shares with either of them
-   and what both have besides, so all but a few pairs need a shingle in common
-   that the hub lacks, and an edit of one's own is rarely made twice.
-
-No link is lost, and a large group of copies never meets itself pair by pair.
+   and what both have besides.  So a text outside the hub's main component needs
+   a number of edits in common with a partner, and it looks for partners by its
+   rarest edits only: as many as must hold one of those in common.
+
+A large group of copies never meets itself pair by pair.  Candidates are found
+by chance: two texts at the threshold share a band of the sketch, or one with
+the same hub, in nearly all cases but not in every one.  A pair that meets is
+decided on its full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstrip.llm import set_sketch as sketch
@@ -31,6 +35,8 @@ from gridstrip.llm.storage import stored
 SIZE_STEP = 1.05
 #: Pairs whose likely similarity is this far below the threshold are not compared in full: six standard errors.
 MARGIN = 0.2
+#: Rows with two whole sets that a Python worker gets at once.
+WIDE_ROWS = 500
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -115,22 +121,30 @@ def crossing_pairs(members: DataFrame, percent: int) -> DataFrame:
     side = lambda df, x, *keys: df.select(*keys, *(F.col(c).alias(f"{c}_{x}") for c in about))
     needed = (F.col("n_x") + F.col("n_y")) * percent
     pair = [F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")]
+    step = lambda x: F.floor(F.log(x) / float(np.log(SIZE_STEP)))
+    largest = members.groupBy("hub", "component").count().groupBy("hub").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
 
-    # By a shingle that the hub lacks.  Where one component has most of those
-    # with a shingle, only the others look for partners.
+    # By shingles that the hub lacks and that several components have.  With a
+    # partner from a class of sizes, a text must share at least ``least`` of
+    # them; so one of those is among all but the least - 1 most frequent ones.
     items = members.select("hub", *about, F.explode("besides").alias("item"))
-    kinds = items.groupBy("hub", "item", "component").count().groupBy("hub", "item").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("kinds"))
-    mixed = stored(items.join(kinds.filter("kinds > 1").drop("kinds"), ["hub", "item"]), "shared-edits")
-    met = side(mixed.filter("component <> main"), "x", "hub", "item").join(side(mixed, "y", "hub", "item", "main"), ["hub", "item"])
+    often = items.groupBy("hub", "item", "component").count().groupBy("hub", "item").agg(F.sum("count").alias("often"), F.count("*").alias("kinds"))
+    mixed = stored(items.join(often.filter("kinds > 1").drop("kinds"), ["hub", "item"]).join(largest, "hub").withColumn("size", step(F.col("n"))), "shared-edits")
+    own = Window.partitionBy("hub", "id")
+    apart = mixed.filter("component <> main").withColumns({"left": F.count("*").over(own), "place": F.row_number().over(own.orderBy("often", "item"))})
+    sizes = F.sequence(step(F.col("n") * percent / 100 * (1 - 1e-9)), step(F.col("n") * 100 / percent * (1 + 1e-9)))
+    least = F.ceil((F.col("n") + F.pow(F.lit(SIZE_STEP), F.col("size"))) * percent / (100 + percent) - F.col("common") - 1e-6)
+    looking = apart.drop("size").withColumn("size", F.explode(sizes)).withColumn("least", F.greatest(least, F.lit(1))).filter("place <= left - least + 1")
+    met = side(looking, "x", "hub", "item", "size", "main", "least").join(side(mixed, "y", "hub", "item", "size"), ["hub", "item", "size"])
     met = met.filter((F.col("component_x") != F.col("component_y")) & ((F.col("component_y") == F.col("main")) | (F.col("id_x") < F.col("id_y"))))
     smaller = F.least("common_x", "common_y")
-    by_edits = met.groupBy("hub", *pair).agg(F.count("*").alias("both"), F.first(needed).alias("needed"), F.first(smaller).alias("smaller"))
-    by_edits = by_edits.filter((100 + percent) * (F.col("smaller") + F.col("both")) >= F.col("needed"))
+    by_edits = met.groupBy("hub", *pair).agg(F.count("*").alias("both"), F.first("least").alias("least"), F.first(needed).alias("needed"), F.first(smaller).alias("smaller"))
+    # Up to least - 1 more may be among the frequent ones.
+    by_edits = by_edits.filter((100 + percent) * (F.col("smaller") + F.col("both") + F.col("least") - 1) >= F.col("needed"))
 
     # Without one: only sizes that leave enough in common with the hub.  One of
     # the two is not linked with the hub, so its partner is smaller than the hub.
     least, most = F.col("n") * percent / 100, F.col("common") * (100 + percent) / percent - F.col("n")
-    step = lambda x: F.floor(F.log(x) / float(np.log(SIZE_STEP)))
     able = members.filter(most >= least)
     reach = able.filter("component <> hub_component").withColumn("size", F.explode(F.sequence(step(least * (1 - 1e-9)), step(most * (1 + 1e-9)))))
     by_size = side(reach, "x", "hub", "size").join(side(able.withColumn("size", step(F.col("n"))), "y", "hub", "size"), ["hub", "size"])
@@ -158,12 +172,12 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     often = members.groupBy("bucket").count().filter("count > 1").select("bucket")
     buckets = stored(members.join(often, "bucket", "left_semi").distinct(), "near-buckets")
     candidates = stored(buckets.select("id").distinct(), "near-candidates")
-    sets = stored(plain.join(candidates, "id", "left_semi").mapInArrow(lambda batches: _sets(batches, shingle_words), "id long, items binary, registers binary"), "shingle-sets")
+    sets = stored(plain.join(candidates, "id", "left_semi").mapInArrow(lambda batches: _sets(batches, shingle_words), "id long, items binary, registers binary"), "shingle-sets", WIDE_ROWS)
 
     side = lambda x: sets.select(F.col("id").alias(x), F.col("items").alias(f"items_{x}"), F.col("registers").alias(f"registers_{x}"))
     with_hubs = hub_members(buckets).join(sets.select("id", "items"), "id").join(side("hub").drop("registers_hub"), "hub")
     beside = stored(
-        with_hubs.mapInArrow(lambda batches: _beside_hubs(batches, percent), "hub long, id long, linked boolean, n long, common long, besides array<int>"), "hub-members"
+        with_hubs.mapInArrow(lambda batches: _beside_hubs(batches, percent), "hub long, id long, linked boolean, n long, common long, besides array<int>"), "hub-members", WIDE_ROWS
     )
     links = beside.filter("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     groups = components(links)
@@ -172,7 +186,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
         {"component": F.coalesce("component", "id"), "hub_component": F.coalesce("hub_component", "hub")}
     )
     pairs = stored(crossing_pairs(labelled, percent), "crossing-pairs")
-    more = stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"), "near-links")
+    more = stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"), "near-links", WIDE_ROWS)
     if not more.isEmpty():
         groups = components(links.union(more))
     rooted = classes.select("digest", "first").join(groups, F.col("first") == F.col("id"), "left").select("digest", F.coalesce("component", "first").alias("component"))

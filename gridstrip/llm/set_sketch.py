@@ -20,7 +20,7 @@ _draw = np.random.default_rng(160)
 FLIPS = _draw.integers(0, 1 << 32, (REGISTERS, 1), np.uint32)
 FACTORS = _draw.integers(0, 1 << 32, (REGISTERS, 1), np.uint32) | np.uint32(1)
 BAND_FACTORS = _draw.integers(0, 1 << 63, (REGISTERS // BAND, BAND), np.uint64) | np.uint64(1)
-MOST_WORDS = 500_000
+MOST_WORDS = 100_000
 
 
 class WordHashes(dict):

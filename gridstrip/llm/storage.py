@@ -10,21 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridstrip.session import scratch_path
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that no other run uses."""
     return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and go on from the written copy.
 
     Later branches read the copy, so an executor that is lost takes nothing
-    with it, and the planner knows the real size when it picks joins.
+    with it, and the planner knows the real size when it picks joins.  Where
+    rows are wide, ``batch_rows`` bounds how many go to a Python worker at once.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    usual = spark.conf.get(BATCH_ROWS)
+    try:
+        if batch_rows is not None:
+            spark.conf.set(BATCH_ROWS, str(min(batch_rows, int(usual))))
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
