@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 DEPTH = 3
 UNKNOWN = "und"
 #: Bytes that are scored at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 class HashIndex:
