@@ -31,7 +31,7 @@ from gridstrip.operators import (
 )
 from gridstrip.plans import downloads, runs, views
 from gridstrip.sources import exports, sheets
-from gridstrip.session import scratch_path
+from gridstrip.session import materialize, scratch_path
 from gridstrip.sources.tables import Store, table_path
 from gridstrip.streaming import jobs as streams
 
@@ -183,7 +183,9 @@ def top_movers_job(spark: SparkSession, root: str, today: str = AS_OF) -> DataFr
 
 def send_alert_digests_job(spark: SparkSession, root: str, today: str = AS_OF) -> DataFrame:
     s = Store(spark, root)
-    return alerts.alert_digests(price_alerts_job(spark, root), s.user_accounts, s.user_grants, today)
+    digests = materialize(alerts.alert_digests(price_alerts_job(spark, root), s.user_accounts, s.user_grants, today))
+    runs.send_digests(digests, today, _run_folder(spark, "outbox"))
+    return digests
 
 
 def series_catalog_job(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +225,8 @@ def _valid_requests(s: Store) -> DataFrame:
 
 
 def prepare_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.prepare_requests(Store(spark, root).price_requests)
+    checked = pricing.prepare_requests(Store(spark, root).price_requests)
+    return runs.write_log(checked, _run_folder(spark, "rejected-requests"), only=~F.col("valid"))
 
 
 def versions_as_of_job(spark: SparkSession, root: str) -> DataFrame:
@@ -266,12 +269,17 @@ def _hourly_prices(s: Store) -> DataFrame:
 
 
 def price_contracts_hourly_job(spark: SparkSession, root: str) -> DataFrame:
-    return _hourly_prices(Store(spark, root)).drop(*pricing.ADDERS)
+    return runs.write_price_sheets(_hourly_prices(Store(spark, root)).drop(*pricing.ADDERS), _run_folder(spark, "hourly-quotes"))
 
 
 def contract_price_job(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return pricing.contract_price(_hourly_prices(s), _valid_requests(s))
+    return runs.write_price_sheets(pricing.contract_price(_hourly_prices(s), _valid_requests(s)), _run_folder(spark, "quotes"))
+
+
+def refresh_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return pricing.refresh_quotes(_valid_requests(s), s.energy_curves, s.charge_curves, s.hourly_curves, s.factor_curves, s.series_keys)
 
 
 def cost_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +327,8 @@ def download_hourly_job(spark: SparkSession, root: str, as_of: str = "2026-06-01
 
 def admit_versions_job(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return versions.admit_versions(uploads.file_manifest(s.file_arrivals), s.file_arrivals)
+    verdicts = versions.admit_versions(uploads.file_manifest(s.file_arrivals), s.file_arrivals)
+    return runs.write_log(verdicts, _run_folder(spark, "arrival-log"))
 
 
 def scan_sheets_job(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +384,7 @@ def land_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_files_job(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return ingest.quarantine_files(s.file_arrivals, s.sheet_lines)
+    return runs.set_aside(ingest.quarantine_files(s.file_arrivals, s.sheet_lines), s.sheet_lines, _run_folder(spark, "quarantine"))
 
 
 def profile_sheets_job(spark: SparkSession, root: str) -> DataFrame:

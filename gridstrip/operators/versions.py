@@ -226,6 +226,19 @@ def resolve_query_dates(
     )
 
 
+def latest_by_day(versions: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``day`` and ``version``, the greatest curvestart dated on or before each asked day; null without one.
+
+    Publications and distinct asked days are put in one order per ``keys``, and
+    the last version is carried forward, so no day meets all earlier versions.
+    """
+    published = versions.select(*keys, operating_day("curvestart").alias("day"), "curvestart", F.lit(False).alias("_asked"))
+    days = asked.select(*keys, "day").distinct().select("*", F.lit(None).cast("timestamp_ntz").alias("curvestart"), F.lit(True).alias("_asked"))
+    so_far = Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = published.unionByName(days).withColumn("version", F.max("curvestart").over(so_far))
+    return carried.where("_asked").select(*keys, "day", "version")
+
+
 def versions_as_of(
     requests: DataFrame,
     energy: DataFrame,
@@ -238,38 +251,17 @@ def versions_as_of(
 
     Energy needs a version published on the curve date itself; the other
     families take the latest version on or before it, and line losses are
-    looked up over all markets.  The version lists are aggregated before the
-    range join, so the join's build side has one row per version.
+    looked up over all markets.
     """
-    keys = list(request_keys)
-    v = family_versions(energy=energy, charges=charges, hourly=hourly, factors=factors).select(
-        "family", "market", "curvestart"
-    )
-    v = v.withColumn("vday", operating_day("curvestart"))
     # Line losses are one version for all markets: both sides key them on one value.
-    def market_key(df):
-        return F.when(F.col("family") == "lineloss", F.lit("*")).otherwise(F.col("market"))
-
-    v = v.select("family", market_key(v).alias("mkey"), "curvestart", "vday")
-    req = requests.select(
-        *keys,
-        "curve_date",
-        "market",
-        F.explode(F.array(*[F.lit(f) for f in PRICING_FAMILIES])).alias("family"),
-    )
-    req = req.withColumn("mkey", market_key(req))
-    r = req.alias("r")
-    vv = v.alias("v")
-    cond = (
-        (F.col("r.family") == F.col("v.family"))
-        & (F.col("r.mkey") == F.col("v.mkey"))
-        & F.when(F.col("r.family") == "energy", F.col("v.vday") == F.col("r.curve_date")).otherwise(
-            F.col("v.vday") <= F.col("r.curve_date")
-        )
-    )
-    joined = r.join(vv, cond, "left")
-    return joined.groupBy(*[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.family").alias("family")).agg(
-        F.max("v.curvestart").alias("version")
+    market = F.when(F.col("family") == "lineloss", F.lit("*")).otherwise(F.col("market")).alias("_market")
+    listed = family_versions(energy=energy, charges=charges, hourly=hourly, factors=factors).select("family", market, "curvestart")
+    families = F.explode(F.array(*[F.lit(f) for f in PRICING_FAMILIES])).alias("family")
+    asked = requests.select(*request_keys, F.col("curve_date").alias("day"), "market", families).select(*request_keys, "day", "family", market)
+    keys = ["family", "_market"]
+    in_force = (F.col("family") != "energy") | (operating_day("version") == F.col("day"))
+    return asked.join(latest_by_day(listed, asked, keys), [*keys, "day"], "left").select(
+        *request_keys, "family", F.when(in_force, F.col("version")).alias("version")
     )
 
 

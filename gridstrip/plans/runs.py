@@ -134,12 +134,26 @@ def write_user_sheets(rows: DataFrame, out: str, by: list[str]) -> DataFrame:
     return rows
 
 
-def write_price_sheets(hourly_prices: DataFrame, summary: DataFrame, out: str) -> None:
-    """One hourly and one summary CSV folder per priced request."""
-    for name, df in (("hourly", hourly_prices), ("summary", summary)):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy(
-            *REQUEST_KEYS
-        ).csv(os.path.join(out, name))
+def write_price_sheets(prices: DataFrame, out: str) -> DataFrame:
+    """One CSV sheet per priced request, hourly or summary; returns the rows written."""
+    prices = materialize(prices)
+    _overwrite_partitions(prices, out, REQUEST_KEYS, fmt="csv")
+    return prices
+
+
+def write_log(rows: DataFrame, out: str, only: Column | None = None) -> DataFrame:
+    """Append rows, or those for which ``only`` holds, to the log in ``out``; returns all rows."""
+    rows = materialize(rows)
+    (rows if only is None else rows.where(only)).write.mode("append").parquet(out)
+    return rows
+
+
+def set_aside(checked: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """Write the lines of rejected files to quarantine, with their reason; returns all verdicts."""
+    checked = materialize(checked)
+    rejected = checked.where("not good").select("file_id", "file_name", "reason")
+    _overwrite_partitions(lines.join(rejected, "file_id"), out, ["file_id"])
+    return checked
 
 
 def write_family_sheets(rows: DataFrame, keys: list[str], out: str, footer: str | None = None) -> None:
