@@ -2,8 +2,10 @@
 
 A document of a source with repetition rate r appears k times, where k is a
 Poisson number with mean r, found by inverting the distribution at a uniform
-number hashed from the seed and the document.  No draw depends on another
-document, so the result is the same for any partitioning and after retries.
+number hashed from the seed and the document.  A large mean is parted into
+equal ones whose draws are added up, which gives a Poisson number again.  No
+draw depends on another document, so the result is the same for any
+partitioning and after retries.
 """
 
 from __future__ import annotations
@@ -16,15 +18,15 @@ from pyspark.sql import functions as F
 
 from gridstrip.llm.storage import stored
 
-#: Above this mean, whole repeats are given out and only the rest is drawn.
+#: The largest mean of a single draw.
 LARGEST_MEAN = 16.0
 #: P(k > 80) is below 2^-53 for means up to LARGEST_MEAN.
 TERMS = 80
 
 
-def uniform(seed: int, *columns: str) -> Column:
+def uniform(seed: Column, *columns: str) -> Column:
     """A number in [0, 1) from 52 hashed bits."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) / F.lit(float(1 << 52))
+    return F.shiftrightunsigned(F.xxhash64(seed, *columns), 12) / F.lit(float(1 << 52))
 
 
 def poisson_steps(mean: Column) -> Column:
@@ -40,7 +42,11 @@ def poisson_steps(mean: Column) -> Column:
 
 
 def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None, smoothing: float, source_col: str, size: Column) -> DataFrame:
-    """Per source: ``rate``, the mean number of times that its documents appear."""
+    """Per source (``_source``): how many draws its documents get, and the cumulative probabilities of each draw.
+
+    The means of the draws add up to the number of times that a document of the
+    source appears on average.
+    """
     sizes = docs.groupBy(F.col(source_col).alias("_source")).agg(F.sum(size).cast("double").alias("size"))
     if weights is None:
         wanted = sizes.withColumn("weight", F.pow("size", F.lit(smoothing)))
@@ -51,8 +57,8 @@ def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None, sm
     all_size, all_weight = wanted.agg(F.sum("size"), F.sum("weight")).first()
     scale = all_size / all_weight if all_weight else 0.0
     rates = wanted.select("_source", (F.col("weight") * scale / F.col("size")).alias("rate"))
-    whole = F.when(F.col("rate") > LARGEST_MEAN, F.floor("rate")).otherwise(0)
-    return rates.withColumn("_whole", whole.cast("int")).withColumn("_steps", poisson_steps(F.col("rate") - F.col("_whole")))
+    draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
+    return rates.select("_source", draws.alias("_draws"), poisson_steps(F.col("rate") / draws).alias("_steps"))
 
 
 def mix_sources(
@@ -77,8 +83,8 @@ def mix_sources(
     """
     size = F.greatest(F.coalesce(F.length(text_col), F.lit(0)), F.lit(1))
     rates = stored(source_rates(docs, weights, smoothing, source_col, size), "source-rates")
-    u = uniform(seed, id_col)
-    drawn = F.size(F.filter("_steps", lambda p: p <= u)) + F.col("_whole")
+    draw = lambda i: F.size(F.filter("_steps", lambda p: p <= uniform(F.lit(seed) + i, id_col)))
+    drawn = F.aggregate(F.sequence(F.lit(0), F.col("_draws") - 1), F.lit(0), lambda n, i: n + draw(i))
     kept = [c for c in docs.columns if c != "copy"]
     repeated = (
         docs.select(*kept)
