@@ -2,19 +2,22 @@
 
 Not every suffix is sorted.  Each 400-byte window names an anchor in its first
 bytes, the place with the smallest hash there, so equal windows name the same
-place, and it is enough to compare texts around anchors.
+place, and it is enough to compare the surroundings of anchors: the bytes that
+windows naming them can hold.
 
 1. Anchors whose following bytes occur once in the corpus drop out.
-2. Each task sorts the suffixes at its anchors and sends them out as front-coded
-   runs, one per part of the key space.  Equal surroundings travel once.
-3. A loser tree merges the runs of a part.  The prefixes that neighbours share
+2. A surrounding that occurs twice is repeated from end to end.  One example of
+   each distinct surrounding goes on, as a partner for others.
+3. Each task sorts the suffixes at its examples and sends them out as front-coded
+   runs, one per part of the key space.
+4. A loser tree merges the runs of a part.  The prefixes that neighbours share
    come with the merge; they split the suffixes into nested classes.  Sorting a
    class by the bytes before the anchors shows how far matches reach back.
-4. The matches of at least the wanted length are cut from the texts.
+5. The matches of at least the wanted length are cut from the texts.
 
-Anchors whose following bytes are very common skip steps 2 and 3, where all
-suffixes with these bytes meet in one task.  The windows that name them are
-counted by hash instead, which partial aggregation spreads over all tasks.
+Where very many distinct surroundings have the same bytes behind their anchor,
+they are dealt over several merges.  Windows that a merge saw only once are then
+looked up among those of the other merges by hash.
 """
 
 from __future__ import annotations
@@ -39,8 +42,8 @@ REACH = 128
 SPAN = 32
 GEAR = np.random.default_rng(400).integers(0, 1 << 32, 256, np.uint32)
 RUN_BYTES = 1 << 25
-#: Bytes behind an anchor that occur more often are very common.
-COMMON = 1000
+#: About how many distinct surroundings with the same bytes behind their anchor one merge compares.
+CROWD = 1000
 
 
 def named_anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -62,93 +65,68 @@ def named_anchors(data: np.ndarray, length: int) -> np.ndarray:
     return (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def anchor_key(raw: bytes, at: int, length: int) -> int:
-    """The hash of the bytes behind an anchor that every window naming it holds."""
-    return xxhash.xxh3_64_intdigest(raw[at : at + length - REACH + 1])
-
-
-def _anchor_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """All anchors with their keys."""
+def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All anchors, each with its surrounding (start, stop), a hash of it, and one of the bytes that every window naming the anchor holds."""
     for batch in batches:
         for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            raw = (text.as_py() or "").encode()
+            raw = text.as_py().encode()
             at = np.unique(named_anchors(np.frombuffer(raw, np.uint8), length))
-            if len(at):
-                keys = [anchor_key(raw, p, length) for p in at.tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(at), pa.int64()), pa.array(at.astype(np.int32)), pa.array(np.array(keys, np.uint64).view(np.int64))], ["id", "at", "key"])
-
-
-def _common_windows(batches: Iterator[pa.RecordBatch], length: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The windows that name anchors with ``common`` keys, by a 128-bit hash."""
-    for batch in batches:
-        for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            raw = (text.as_py() or "").encode()
-            at, window = np.unique(named_anchors(np.frombuffer(raw, np.uint8), length), return_inverse=True)
-            keys = np.array([anchor_key(raw, p, length) for p in at.tolist()], np.uint64).view(np.int64)
-            starts = np.flatnonzero(np.isin(keys, common)[window])
-            if len(starts):
-                words = np.frombuffer(b"".join([xxhash.xxh3_128_digest(raw[s : s + length]) for s in starts.tolist()]), ">i8").astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts.astype(np.int32)), pa.array(words[::2]), pa.array(words[1::2])], ["id", "start", "h1", "h2"])
+            starts, stops = np.maximum(at - REACH + 1, 0), np.minimum(at + length, len(raw))
+            keys = [xxhash.xxh3_64_intdigest(raw[p : p + length - REACH + 1]) for p in at.tolist()]
+            around = [xxhash.xxh3_64_intdigest(raw[x:y], p - x) for p, x, y in zip(at.tolist(), starts.tolist(), stops.tolist())]
+            hashes = [pa.array(np.array(h, np.uint64).view(np.int64)) for h in (keys, around)]
+            places = [pa.array(x.astype(np.int32)) for x in (at, starts, stops)]
+            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(at), pa.int64()), *places, *hashes], ["id", "at", "start", "stop", "key", "around"])
 
 
-def _joined_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Spans (id, start, stop); windows that follow each other in a batch become one."""
-    for batch in batches:
-        if batch.num_rows:
-            ids, starts = (batch.column(c).to_numpy() for c in ("id", "start"))
-            new = np.flatnonzero((np.diff(ids) != 0) | (np.diff(starts) != 1)) + 1
-            first, last = np.concatenate([[0], new]), np.concatenate([new - 1, [len(ids) - 1]])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(starts[first]), pa.array(starts[last] + np.int32(length))], ["id", "start", "stop"])
-
-
-def common_spans(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame:
-    """Repeated spans (id, start, stop) of the windows that name anchors with ``common`` keys."""
-    windows = stored(texts.mapInArrow(lambda batches: _common_windows(batches, length, common), "id long, start int, h1 long, h2 long"), "common-windows")
-    repeated = stored(windows.groupBy("h1", "h2").count().filter("count > 1").select("h1", "h2"), "repeated-windows")
-    found = windows.join(repeated, ["h1", "h2"], "left_semi").select("id", "start")
-    return found.repartition("id").sortWithinPartitions("id", "start").mapInArrow(lambda batches: _joined_windows(batches, length), "id long, start int, stop int")
+def deal_examples(examples: DataFrame) -> DataFrame:
+    """Add ``deal``: 0, or from 1 the number of the merge among several for a crowded key."""
+    members = examples.groupBy("key").count().filter(F.col("count") > CROWD)
+    merges = members.select("key", F.ceil(2 * F.col("count") / CROWD).alias("merges"))
+    deal = F.coalesce(F.pmod("around", "merges") + 1, F.lit(0)).cast("int")
+    return examples.join(merges, "key", "left").withColumn("deal", deal).drop("merges")
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Front-coded runs of suffixes, each with the bytes before it and the places that share both."""
-    found: dict[tuple[bytes, bytes], list[tuple[int, int]]] = defaultdict(list)
+    """Front-coded runs of suffixes, each with the bytes before it.
+
+    Parts from ``parts`` on hold one deal of a crowded key each.
+    """
+    by_part: dict[int, list[tuple[bytes, bytes, int, int, bool]]] = defaultdict(list)
     size = 0
 
     def runs() -> Iterator[pa.RecordBatch]:
-        by_part = defaultdict(list)
-        for right, left in found:
-            by_part[xxhash.xxh3_64_intdigest(right[: length - REACH + 1]) % parts].append((right, left))
         for part, own in by_part.items():
             own.sort()
-            shared, rest, sizes = front_code([right for right, _ in own])
-            places = [found[k] for k in own]
-            flat = [p for x in places for p in x]
+            rights, lefts, ids, at, twice = zip(*own)
+            shared, rest, sizes = front_code(rights)
             yield pa.RecordBatch.from_pydict(
                 {
                     "part": pa.array([part], pa.int32()),
                     "shared": pa.array([shared], pa.list_(pa.int32())),
                     "sizes": pa.array([sizes], pa.list_(pa.int32())),
                     "rest": pa.array([zstandard.compress(rest)], pa.binary()),
-                    "before": pa.array([zstandard.compress(b"".join(left for _, left in own))], pa.binary()),
-                    "befores": pa.array([[len(left) for _, left in own]], pa.list_(pa.int32())),
-                    "copies": pa.array([[len(x) for x in places]], pa.list_(pa.int32())),
-                    "ids": pa.array([[p[0] for p in flat]], pa.list_(pa.int64())),
-                    "at": pa.array([[p[1] for p in flat]], pa.list_(pa.int32())),
+                    "before": pa.array([zstandard.compress(b"".join(lefts))], pa.binary()),
+                    "befores": pa.array([[len(left) for left in lefts]], pa.list_(pa.int32())),
+                    "ids": pa.array([ids], pa.list_(pa.int64())),
+                    "at": pa.array([at], pa.list_(pa.int32())),
+                    "twice": pa.array([twice], pa.list_(pa.bool_())),
                 }
             )
 
     for batch in batches:
         for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "places"))):
             raw = text.encode()
-            for p in places:
-                key = (raw[p : p + length], raw[max(0, p - REACH + 1) : p][::-1])
-                if key not in found:
-                    size += length + REACH
-                found[key].append((doc_id, p))
-            if size > RUN_BYTES:
-                yield from runs()
-                found.clear()
-                size = 0
+            for place in places:
+                p, deal = place["at"], place["deal"]
+                key = xxhash.xxh3_64_intdigest(raw[p : p + length - REACH + 1], deal)
+                part = parts + key % (1 << 30) if deal else key % parts
+                by_part[part].append((raw[p : p + length], raw[max(0, p - REACH + 1) : p][::-1], doc_id, p, place["twice"]))
+                size += length + REACH
+                if size > RUN_BYTES:
+                    yield from runs()
+                    by_part.clear()
+                    size = 0
     yield from runs()
 
 
@@ -159,7 +137,7 @@ def pieces(joined: bytes, sizes: list[int]) -> Iterator[bytes]:
         at += size
 
 
-def reaches(rights: list[bytes], shared: list[int], lefts: list[bytes], copies: list[int], length: int) -> list[tuple[int, int]]:
+def reaches(rights: list[bytes], shared: list[int], lefts: list[bytes], length: int) -> list[tuple[int, int]]:
     """How far repeated strings of ``length`` bytes reach before and behind each suffix; (0, 0) without any.
 
     ``shared`` has the common prefix with the suffix before.  Classes of
@@ -167,7 +145,7 @@ def reaches(rights: list[bytes], shared: list[int], lefts: list[bytes], copies:
     the best partner by the bytes before stands next to a suffix once they are
     sorted by those.
     """
-    best = [(len(left), len(right)) if n > 1 and len(left) + len(right) >= length else (0, 0) for right, left, n in zip(rights, lefts, copies)]
+    best = [(0, 0)] * len(rights)
     for depth in sorted({n for n in shared[1:] if n > length - REACH}, reverse=True):
         first = 0
         for i in range(1, len(rights) + 1):
@@ -184,46 +162,79 @@ def reaches(rights: list[bytes], shared: list[int], lefts: list[bytes], copies:
     return best
 
 
-def _merged(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated spans (id, start, stop) from all runs of each part; parts come one after another."""
+def _windows(group: list[tuple], reached: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int, bytes, bool]]:
+    """Windows (id, start, stop, hash, open) around the anchors of one merge.
 
-    def spans(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        places = [iter(zip(r["ids"], r["at"])) for r in rows]
-        befores, copies = [pieces(zstandard.decompress(r["before"]), r["befores"]) for r in rows], [iter(r["copies"]) for r in rows]
-        ids, starts, stops = [], [], []
-        group: list[tuple[int, bytes, bytes, list]] = []
+    Those outside the reach of their anchor occur once here and are open; of
+    the others, one example of each is enough.
+    """
+    seen = set()
+    for (_, right, left, doc_id, at, twice), (back, ahead) in zip(group, reached):
+        around = left[::-1] + right
+        for first in range(len(around) - length + 1):
+            before = len(left) - first
+            if before < 0:
+                break
+            # Neighbouring anchors can see the same window; it lies differently to each.
+            digest = xxhash.xxh3_128_digest(around[first : first + length], before)
+            is_open = not twice and not (before <= back and length - before <= ahead)
+            if is_open or digest not in seen:
+                yield doc_id, at - before, at - before + length, digest, is_open
+            if not is_open:
+                seen.add(digest)
+
+
+def _merged(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Repeated spans (id, start, stop) from all runs of each part; parts come one after another.
+
+    Deals of crowded keys also give their windows, with a hash (h1, h2).
+    """
 
-        def close() -> None:
-            if len(group) == 1 and len(group[0][3]) == 1:
-                return
-            shared, rights, lefts, own = zip(*group)
-            for (back, ahead), here in zip(reaches(rights, shared, lefts, [len(x) for x in own], length), own):
-                if ahead:
-                    for doc_id, at in here:
-                        ids.append(doc_id)
-                        starts.append(at - back)
-                        stops.append(at + ahead)
+    def compared(group: list[tuple], crowded: bool) -> Iterator[pa.RecordBatch]:
+        if len(group) == 1 and not crowded:
+            return
+        shared, rights, lefts, ids, at, twice = zip(*group)
+        reached = reaches(rights, shared, lefts, length)
+        # Surroundings that occur twice are known to be repeated as a whole.
+        rows = [(i, p - back, p + ahead) for i, p, known, (back, ahead) in zip(ids, at, twice, reached) if ahead and not known]
+        windows = list(_windows(group, reached, length)) if crowded else []
+        if rows or windows:
+            halves = np.frombuffer(b"".join(w[3] for w in windows), ">i8").astype(np.int64)
+            none = [None] * len(rows)
+            ids, starts, stops = zip(*rows, *(w[:3] for w in windows))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(ids, pa.int64()),
+                    pa.array(starts, pa.int32()),
+                    pa.array(stops, pa.int32()),
+                    pa.array(none + halves[::2].tolist(), pa.int64()),
+                    pa.array(none + halves[1::2].tolist(), pa.int64()),
+                    pa.array([False] * len(rows) + [w[4] for w in windows], pa.bool_()),
+                ],
+                ["id", "start", "stop", "h1", "h2", "open"],
+            )
 
+    def spans(part: int, rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        places = [iter(zip(r["ids"], r["at"], r["twice"])) for r in rows]
+        befores = [pieces(zstandard.decompress(r["before"]), r["befores"]) for r in rows]
+        group: list[tuple] = []
         for shared, right, run in merge([read_run(r["shared"], zstandard.decompress(r["rest"]), r["sizes"]) for r in rows]):
             if group and shared <= length - REACH:
-                close()
+                yield from compared(group, part >= parts)
                 group = []
-            n = next(copies[run])
-            group.append((shared, right, next(befores[run]), [next(places[run]) for _ in range(n)]))
-        if group:
-            close()
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())], ["id", "start", "stop"])
+            group.append((shared, right, next(befores[run]), *next(places[run])))
+        yield from compared(group, part >= parts)
 
     part, rows = None, []
     for batch in batches:
         for row in batch.to_pylist():
             if row["part"] != part and rows:
-                yield from spans(rows)
+                yield from spans(part, rows)
                 rows = []
             part = row["part"]
             rows.append(row)
     if rows:
-        yield from spans(rows)
+        yield from spans(part, rows)
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -234,19 +245,28 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     if length < 2 * REACH + SPAN:
         raise ValueError(f"length must be at least {2 * REACH + SPAN}")
     texts = docs.filter(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    keys = texts.mapInArrow(lambda batches: _anchor_keys(batches, length), "id long, at int, key long")
-    shared = stored(keys.groupBy("key").count().filter("count > 1"), "suffix-keys")
-    # At most one key for COMMON anchors of the corpus.
-    common = np.array([r["key"] for r in shared.filter(F.col("count") > COMMON).select("key").collect()], np.int64)
+    anchors = texts.mapInArrow(lambda batches: _surroundings(batches, length), "id long, at int, start int, stop int, key long, around long")
+    keys = anchors.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
+    shared = stored(keys.filter("n > 1").select("key", (F.col("least") != F.col("most")).alias("mixed")), "suffix-keys")
+    found = stored(anchors.join(shared, "key"), "shared-surroundings")
+    mixed = found.filter("mixed")
+    # Any place of a surrounding can be its example; both columns come from the same row.
+    examples = stored(mixed.groupBy("key", "around").agg(F.count("*").alias("n"), F.first("id").alias("id"), F.first("at").alias("at")), "surroundings")
+    whole = found.filter("not mixed").unionByName(mixed.join(examples.filter("n > 1"), ["key", "around"], "left_semi")).select("id", "start", "stop")
+
     # As many entries as the document has anchors.
-    places = keys.join(shared.filter(F.col("count") <= COMMON), "key", "left_semi").groupBy("id").agg(F.collect_set("at").alias("places"))
+    places = deal_examples(examples).groupBy("id").agg(F.collect_list(F.struct("at", "deal", (F.col("n") > 1).alias("twice"))).alias("places"))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = texts.join(stored(places, "suffix-places"), "id").mapInArrow(
         lambda batches: _sorted_runs(batches, length, parts),
-        "part int, shared array<int>, sizes array<int>, rest binary, before binary, befores array<int>, copies array<int>, ids array<long>, at array<int>",
+        "part int, shared array<int>, sizes array<int>, rest binary, before binary, befores array<int>, ids array<long>, at array<int>, twice array<boolean>",
     )
-    spans = runs.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _merged(batches, length), "id long, start int, stop int")
-    return spans.unionByName(common_spans(texts, length, common)) if len(common) else spans
+    merged = runs.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _merged(batches, length, parts), "id long, start int, stop int, h1 long, h2 long, open boolean")
+    merged = stored(merged, "merged-suffixes")
+    windows = merged.filter("h1 is not null")
+    elsewhere = windows.groupBy("h1", "h2").count().filter("count > 1")
+    dealt = windows.filter("open").join(elsewhere, ["h1", "h2"], "left_semi")
+    return whole.unionByName(merged.filter("h1 is null").select("id", "start", "stop")).unionByName(dealt.select("id", "start", "stop"))
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

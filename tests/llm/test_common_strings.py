@@ -5,27 +5,33 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from gridstrip.llm import suffix_dedup
 
 
-def test_common_strings_never_meet_in_one_group(spark, monkeypatch):
+def test_crowded_strings_are_dealt_over_merges(spark, monkeypatch):
     # Made-up texts around one passage; some share a few bytes next to it as well.
     draw = random.Random(9)
     letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
     passage, sides = letters(700), [letters(150) for _ in range(3)]
     texts = [letters(200) + draw.choice(["", *sides]) + passage[: draw.choice([450, 700])] + draw.choice(["", *sides]) + letters(200) for _ in range(60)]
     texts += [letters(300) + own + letters(300) for own in [letters(500)] * 2]
-    monkeypatch.setattr(suffix_dedup, "COMMON", 10)
-    reaches = suffix_dedup.reaches
+    texts += texts[:9]
+    monkeypatch.setattr(suffix_dedup, "CROWD", 10)
+    deal_examples, most = suffix_dedup.deal_examples, []
 
-    def small_only(rights, shared, lefts, copies, length):
-        assert sum(copies) <= 10
-        return reaches(rights, shared, lefts, copies, length)
+    def counted(examples):
+        dealt = deal_examples(examples)
+        most.append(dealt.groupBy("key", "deal").count().agg(F.max("count")).first()[0])
+        assert dealt.filter("deal > 1").count()
+        return dealt
 
-    monkeypatch.setattr(suffix_dedup, "reaches", small_only)
+    monkeypatch.setattr(suffix_dedup, "deal_examples", counted)
     seen = Counter(t[k : k + 400] for t in texts for k in range(len(t) - 399))
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     for r in suffix_dedup.cut_repeated_bytes(docs).collect():
         t = texts[r.doc_id]
         gone = {j for k in range(len(t) - 399) if seen[t[k : k + 400]] > 1 for j in range(k, k + 400)}
         assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(t) if j not in gone)
+    assert most[0] <= 2 * suffix_dedup.CROWD
