@@ -16,14 +16,16 @@ windows naming them can hold.
 5. The matches of at least the wanted length are cut from the texts.
 
 Where very many distinct surroundings have the same bytes behind their anchor,
-they are dealt over several merges.  Windows that a merge saw only once are then
-looked up among those of the other merges by hash.
+steps 1 and 2 are repeated with each half of their windows.  The windows of a half
+share a longer string, so groups fall apart, or are equal from end to end; a half
+of a single window always is, which ends this after seven rounds at most.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,9 @@ REACH = 128
 SPAN = 32
 GEAR = np.random.default_rng(400).integers(0, 1 << 32, 256, np.uint32)
 RUN_BYTES = 1 << 25
-#: About how many distinct surroundings with the same bytes behind their anchor one merge compares.
+#: More distinct surroundings with the same bytes behind their anchor are halved before they are merged.
 CROWD = 1000
+PLACES = "id long, at int, start int, stop int, key long, around long"
 
 
 def named_anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -65,32 +68,40 @@ def named_anchors(data: np.ndarray, length: int) -> np.ndarray:
     return (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def _hashed(doc_id: int, raw: bytes, at: np.ndarray, starts: np.ndarray, stops: np.ndarray, shared: int) -> pa.RecordBatch:
+    """Surroundings with a hash of each and a key: a hash of the ``shared`` bytes that all its windows hold."""
+    keys = [xxhash.xxh3_64_intdigest(raw[p : p + shared]) for p in at.tolist()]
+    around = [xxhash.xxh3_64_intdigest(raw[x:y], p - x) for p, x, y in zip(at.tolist(), starts.tolist(), stops.tolist())]
+    hashes = [pa.array(np.array(h, np.uint64).view(np.int64)) for h in (keys, around)]
+    places = [pa.array(x.astype(np.int32)) for x in (at, starts, stops)]
+    return pa.RecordBatch.from_arrays([pa.array([doc_id] * len(at), pa.int64()), *places, *hashes], ["id", "at", "start", "stop", "key", "around"])
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """All anchors, each with its surrounding (start, stop), a hash of it, and one of the bytes that every window naming the anchor holds."""
+    """All anchors, each with the bytes (start, stop) of the windows that name it."""
     for batch in batches:
         for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             raw = text.as_py().encode()
-            at = np.unique(named_anchors(np.frombuffer(raw, np.uint8), length))
-            starts, stops = np.maximum(at - REACH + 1, 0), np.minimum(at + length, len(raw))
-            keys = [xxhash.xxh3_64_intdigest(raw[p : p + length - REACH + 1]) for p in at.tolist()]
-            around = [xxhash.xxh3_64_intdigest(raw[x:y], p - x) for p, x, y in zip(at.tolist(), starts.tolist(), stops.tolist())]
-            hashes = [pa.array(np.array(h, np.uint64).view(np.int64)) for h in (keys, around)]
-            places = [pa.array(x.astype(np.int32)) for x in (at, starts, stops)]
-            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(at), pa.int64()), *places, *hashes], ["id", "at", "start", "stop", "key", "around"])
+            named = named_anchors(np.frombuffer(raw, np.uint8), length)
+            at, first = np.unique(named, return_index=True)
+            last = np.append(first[1:], len(named)) - 1
+            yield _hashed(doc_id, raw, at, first, last + length, length - REACH + 1)
 
 
-def deal_examples(examples: DataFrame) -> DataFrame:
-    """Add ``deal``: 0, or from 1 the number of the merge among several for a crowded key."""
-    members = examples.groupBy("key").count().filter(F.col("count") > CROWD)
-    merges = members.select("key", F.ceil(2 * F.col("count") / CROWD).alias("merges"))
-    deal = F.coalesce(F.pmod("around", "merges") + 1, F.lit(0)).cast("int")
-    return examples.join(merges, "key", "left").withColumn("deal", deal).drop("merges")
+def _halves(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Surroundings of 2 * ``width`` windows in two halves; ``at`` is where the last window of a half can start."""
+    for batch in batches:
+        for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "places"))):
+            at, starts, stops = np.array([(q, x["start"], x["stop"]) for x in places for q in (x["at"], x["at"] - width)]).T
+            first, last = np.maximum(starts, at - width + 1), np.minimum(stops - length, at)
+            own = first <= last
+            yield _hashed(doc_id, text.encode(), at[own], first[own], last[own] + length, length - width + 1)
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Front-coded runs of suffixes, each with the bytes before it.
 
-    Parts from ``parts`` on hold one deal of a crowded key each.
+    Surroundings that were halved equally often have ``parts`` parts of their own.
     """
     by_part: dict[int, list[tuple[bytes, bytes, int, int, bool]]] = defaultdict(list)
     size = 0
@@ -118,10 +129,10 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
         for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "places"))):
             raw = text.encode()
             for place in places:
-                p, deal = place["at"], place["deal"]
-                key = xxhash.xxh3_64_intdigest(raw[p : p + length - REACH + 1], deal)
-                part = parts + key % (1 << 30) if deal else key % parts
-                by_part[part].append((raw[p : p + length], raw[max(0, p - REACH + 1) : p][::-1], doc_id, p, place["twice"]))
+                p, halved = place["at"], place["halved"]
+                shared = length - (REACH >> halved) + 1
+                part = halved * parts + xxhash.xxh3_64_intdigest(raw[p : p + shared]) % parts
+                by_part[part].append((raw[p : place["stop"]], raw[place["start"] : p][::-1], doc_id, p, place["twice"]))
                 size += length + REACH
                 if size > RUN_BYTES:
                     yield from runs()
@@ -162,68 +173,32 @@ def reaches(rights: list[bytes], shared: list[int], lefts: list[bytes], length:
     return best
 
 
-def _windows(group: list[tuple], reached: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int, bytes, bool]]:
-    """Windows (id, start, stop, hash, open) around the anchors of one merge.
-
-    Those outside the reach of their anchor occur once here and are open; of
-    the others, one example of each is enough.
-    """
-    seen = set()
-    for (_, right, left, doc_id, at, twice), (back, ahead) in zip(group, reached):
-        around = left[::-1] + right
-        for first in range(len(around) - length + 1):
-            before = len(left) - first
-            if before < 0:
-                break
-            # Neighbouring anchors can see the same window; it lies differently to each.
-            digest = xxhash.xxh3_128_digest(around[first : first + length], before)
-            is_open = not twice and not (before <= back and length - before <= ahead)
-            if is_open or digest not in seen:
-                yield doc_id, at - before, at - before + length, digest, is_open
-            if not is_open:
-                seen.add(digest)
-
-
 def _merged(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Repeated spans (id, start, stop) from all runs of each part; parts come one after another.
-
-    Deals of crowded keys also give their windows, with a hash (h1, h2).
-    """
-
-    def compared(group: list[tuple], crowded: bool) -> Iterator[pa.RecordBatch]:
-        if len(group) == 1 and not crowded:
-            return
-        shared, rights, lefts, ids, at, twice = zip(*group)
-        reached = reaches(rights, shared, lefts, length)
-        # Surroundings that occur twice are known to be repeated as a whole.
-        rows = [(i, p - back, p + ahead) for i, p, known, (back, ahead) in zip(ids, at, twice, reached) if ahead and not known]
-        windows = list(_windows(group, reached, length)) if crowded else []
-        if rows or windows:
-            halves = np.frombuffer(b"".join(w[3] for w in windows), ">i8").astype(np.int64)
-            none = [None] * len(rows)
-            ids, starts, stops = zip(*rows, *(w[:3] for w in windows))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids, pa.int64()),
-                    pa.array(starts, pa.int32()),
-                    pa.array(stops, pa.int32()),
-                    pa.array(none + halves[::2].tolist(), pa.int64()),
-                    pa.array(none + halves[1::2].tolist(), pa.int64()),
-                    pa.array([False] * len(rows) + [w[4] for w in windows], pa.bool_()),
-                ],
-                ["id", "start", "stop", "h1", "h2", "open"],
-            )
+    """Repeated spans (id, start, stop) from all runs of each part; parts come one after another."""
 
     def spans(part: int, rows: list[dict]) -> Iterator[pa.RecordBatch]:
         places = [iter(zip(r["ids"], r["at"], r["twice"])) for r in rows]
         befores = [pieces(zstandard.decompress(r["before"]), r["befores"]) for r in rows]
+        found: list[tuple[int, int, int]] = []
         group: list[tuple] = []
+
+        def close() -> None:
+            if len(group) > 1:
+                shared, rights, lefts, own = zip(*group)
+                for (back, ahead), (doc_id, at, twice) in zip(reaches(rights, shared, lefts, length), own):
+                    # Surroundings that occur twice are known to be repeated as a whole.
+                    if ahead and not twice:
+                        found.append((doc_id, at - back, at + ahead))
+
         for shared, right, run in merge([read_run(r["shared"], zstandard.decompress(r["rest"]), r["sizes"]) for r in rows]):
-            if group and shared <= length - REACH:
-                yield from compared(group, part >= parts)
+            if shared <= length - (REACH >> part // parts):
+                close()
                 group = []
-            group.append((shared, right, next(befores[run]), *next(places[run])))
-        yield from compared(group, part >= parts)
+            group.append((shared, right, next(befores[run]), next(places[run])))
+        close()
+        if found:
+            ids, starts, stops = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())], ["id", "start", "stop"])
 
     part, rows = None, []
     for batch in batches:
@@ -237,6 +212,26 @@ def _merged(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Itera
         yield from spans(part, rows)
 
 
+def compare_surroundings(places: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Spans repeated from end to end, and examples of the other surroundings with a shared key: few of a key, and crowded ones."""
+    keys = places.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
+    shared = stored(keys.filter("n > 1").select("key", (F.col("least") != F.col("most")).alias("mixed")), "suffix-keys")
+    found = stored(places.join(shared, "key"), "shared-surroundings")
+    mixed = found.filter("mixed")
+    # Any place of a surrounding can be its example; all columns come from the same row.
+    example = [F.first(c).alias(c) for c in ("id", "at", "start", "stop")]
+    examples = stored(mixed.groupBy("key", "around").agg((F.count("*") > 1).alias("twice"), *example), "surroundings")
+    whole = found.filter("not mixed").unionByName(mixed.join(examples.filter("twice"), ["key", "around"], "left_semi"))
+    crowded = stored(examples.groupBy("key").count().filter(F.col("count") > CROWD).select("key"), "crowded-keys")
+    return whole.select("id", "start", "stop"), examples.join(crowded, "key", "left_anti"), examples.join(crowded, "key", "left_semi")
+
+
+def _with_places(texts: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """Texts with their places; as many as the text has anchors, or halves of their surroundings."""
+    own = places.groupBy("id").agg(F.collect_list(F.struct("at", "start", "stop", *columns)).alias("places"))
+    return texts.join(stored(own, "suffix-places"), "id")
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte spans (id, start, stop) whose every byte lies in a string of ``length`` bytes that starts elsewhere too.
 
@@ -245,28 +240,22 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     if length < 2 * REACH + SPAN:
         raise ValueError(f"length must be at least {2 * REACH + SPAN}")
     texts = docs.filter(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    anchors = texts.mapInArrow(lambda batches: _surroundings(batches, length), "id long, at int, start int, stop int, key long, around long")
-    keys = anchors.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
-    shared = stored(keys.filter("n > 1").select("key", (F.col("least") != F.col("most")).alias("mixed")), "suffix-keys")
-    found = stored(anchors.join(shared, "key"), "shared-surroundings")
-    mixed = found.filter("mixed")
-    # Any place of a surrounding can be its example; both columns come from the same row.
-    examples = stored(mixed.groupBy("key", "around").agg(F.count("*").alias("n"), F.first("id").alias("id"), F.first("at").alias("at")), "surroundings")
-    whole = found.filter("not mixed").unionByName(mixed.join(examples.filter("n > 1"), ["key", "around"], "left_semi")).select("id", "start", "stop")
+    places = texts.mapInArrow(lambda batches: _surroundings(batches, length), PLACES)
+    spans, few, crowded = compare_surroundings(places)
+    few, halved = few.withColumn("halved", F.lit(0)), 0
+    while not crowded.isEmpty():
+        halved += 1
+        places = _with_places(texts, crowded).mapInArrow(partial(_halves, length=length, width=REACH >> halved), PLACES)
+        whole, less, crowded = compare_surroundings(places)
+        spans, few = spans.unionByName(whole), few.unionByName(less.withColumn("halved", F.lit(halved)))
 
-    # As many entries as the document has anchors.
-    places = deal_examples(examples).groupBy("id").agg(F.collect_list(F.struct("at", "deal", (F.col("n") > 1).alias("twice"))).alias("places"))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.join(stored(places, "suffix-places"), "id").mapInArrow(
+    runs = _with_places(texts, few, "halved", "twice").mapInArrow(
         lambda batches: _sorted_runs(batches, length, parts),
         "part int, shared array<int>, sizes array<int>, rest binary, before binary, befores array<int>, ids array<long>, at array<int>, twice array<boolean>",
     )
-    merged = runs.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _merged(batches, length, parts), "id long, start int, stop int, h1 long, h2 long, open boolean")
-    merged = stored(merged, "merged-suffixes")
-    windows = merged.filter("h1 is not null")
-    elsewhere = windows.groupBy("h1", "h2").count().filter("count > 1")
-    dealt = windows.filter("open").join(elsewhere, ["h1", "h2"], "left_semi")
-    return whole.unionByName(merged.filter("h1 is null").select("id", "start", "stop")).unionByName(dealt.select("id", "start", "stop"))
+    merged = runs.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _merged(batches, length, parts), "id long, start int, stop int")
+    return spans.unionByName(merged)
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

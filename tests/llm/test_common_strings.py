@@ -5,12 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from gridstrip.llm import suffix_dedup
 
 
-def test_crowded_strings_are_dealt_over_merges(spark, monkeypatch):
+def test_crowded_strings_are_halved_before_they_are_merged(spark, monkeypatch):
     # Made-up texts around one passage; some share a few bytes next to it as well.
     draw = random.Random(9)
     letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
@@ -19,19 +17,19 @@ def test_crowded_strings_are_dealt_over_merges(spark, monkeypatch):
     texts += [letters(300) + own + letters(300) for own in [letters(500)] * 2]
     texts += texts[:9]
     monkeypatch.setattr(suffix_dedup, "CROWD", 10)
-    deal_examples, most = suffix_dedup.deal_examples, []
+    compare, crowds = suffix_dedup.compare_surroundings, []
 
-    def counted(examples):
-        dealt = deal_examples(examples)
-        most.append(dealt.groupBy("key", "deal").count().agg(F.max("count")).first()[0])
-        assert dealt.filter("deal > 1").count()
-        return dealt
+    def counted(places):
+        whole, few, crowded = compare(places)
+        assert few.groupBy("key").count().filter("count > 10").isEmpty()
+        crowds.append(crowded.count())
+        return whole, few, crowded
 
-    monkeypatch.setattr(suffix_dedup, "deal_examples", counted)
+    monkeypatch.setattr(suffix_dedup, "compare_surroundings", counted)
     seen = Counter(t[k : k + 400] for t in texts for k in range(len(t) - 399))
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     for r in suffix_dedup.cut_repeated_bytes(docs).collect():
         t = texts[r.doc_id]
         gone = {j for k in range(len(t) - 399) if seen[t[k : k + 400]] > 1 for j in range(k, k + 400)}
         assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(t) if j not in gone)
-    assert most[0] <= 2 * suffix_dedup.CROWD
+    assert crowds[0] and not crowds[-1]
