@@ -30,6 +30,7 @@ from gridstrip.operators import (
     versions,
 )
 from gridstrip.plans import downloads, runs, views
+from gridstrip.plans import exports as family_exports
 from gridstrip.sources import exports, sheets
 from gridstrip.session import materialize, scratch_path
 from gridstrip.sources.tables import Store, table_path
@@ -399,8 +400,10 @@ def profile_sheets_job(spark: SparkSession, root: str) -> DataFrame:
 def pivot_curves_job(spark: SparkSession, root: str) -> DataFrame:
     """Wide sheet rows of every family: stored monthly curves and hourly facts."""
     s = Store(spark, root)
-    monthly = entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves)
-    month_rows = reshape.pivot_curves(monthly, ["family", "market", "curvestart", "month"])
+    keys = ["family", "market", "curvestart", "month"]
+    charges = reshape.pivot_curves(s.charge_curves, keys)
+    tariffs = reshape.pivot_curves(s.tariff_curves.withColumn("family", F.lit("ptc")), keys, family_exports.TARIFF_LABELS)
+    month_rows = reshape.pivot_energy(s.energy_curves).unionByName(charges.unionByName(tariffs), allowMissingColumns=True)
     facts = s.hourly_curves.select("family", "market", "curvestart", "series_id", "delivery_date", F.lit(None).cast("int").alias("month_of_year"), "he", "data").unionByName(
         s.factor_curves.select(
             "family", "market", "curvestart", "series_id", F.lit(None).cast("date").alias("delivery_date"), "month_of_year", "he", "data"
@@ -415,18 +418,17 @@ def pivot_matrix_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_records_job(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows of every monthly family and the catalogued hourly facts, as export records."""
-    s = Store(spark, root)
-    monthly = energy.only_current(entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves, s.matrix_offers), ("family", "market"))
-    hourly = catalog.attach_series(s.hourly_curves, s.factor_curves, s.series_keys).drop("series_family")
-    return exports.export_records(monthly.unionByName(hourly, allowMissingColumns=True))
+    """Current rows of every family, written as JSON records and read back."""
+    rows, out = family_exports.curve_rows(Store(spark, root)), _run_folder(spark, "records")
+    exports.write_records(rows, out)
+    return spark.read.schema(exports.export_records(rows).schema).json(out)
 
 
 def export_sheets_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of one wide CSV per family and market for the current monthly versions."""
-    s = Store(spark, root)
-    monthly = energy.only_current(entitlements.stored_rows(s.energy_curves, s.charge_curves, s.tariff_curves), ("family", "market"))
-    return exports.sheet_lines(monthly, ["curvestart", "month"], footer="Prices in $/MWh unless labelled otherwise.")
+    """Lines of one wide CSV per family and market for the current versions, which are also written."""
+    lines = family_exports.curve_sheets(Store(spark, root), footer="Prices in $/MWh unless labelled otherwise.")
+    exports.write_sheets(lines, _run_folder(spark, "sheets"))
+    return lines
 
 
 def download_curves_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
