@@ -16,9 +16,9 @@ windows naming them can hold.
 5. The matches of at least the wanted length are cut from the texts.
 
 Where very many distinct surroundings have the same bytes behind their anchor,
-steps 1 and 2 are repeated with each half of their windows.  The windows of a half
-share a longer string, so groups fall apart, or are equal from end to end; a half
-of a single window always is, which ends this after seven rounds at most.
+steps 1 and 2 are repeated with eight of their windows at a time, then with single
+ones.  Fewer windows share a longer string, so groups fall apart, or are equal from
+end to end, as single windows always are.
 """
 
 from __future__ import annotations
@@ -44,8 +44,10 @@ REACH = 128
 SPAN = 32
 GEAR = np.random.default_rng(400).integers(0, 1 << 32, 256, np.uint32)
 RUN_BYTES = 1 << 25
-#: More distinct surroundings with the same bytes behind their anchor are halved before they are merged.
+#: More distinct surroundings with the same bytes behind their anchor are split before they are merged.
 CROWD = 1000
+#: How many windows a surrounding can have at first, and after each split.
+WIDTHS = (REACH, 8, 1)
 PLACES = "id long, at int, start int, stop int, key long, around long"
 
 
@@ -88,11 +90,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             yield _hashed(doc_id, raw, at, first, last + length, length - REACH + 1)
 
 
-def _halves(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
-    """Surroundings of 2 * ``width`` windows in two halves; ``at`` is where the last window of a half can start."""
+def _split(batches: Iterator[pa.RecordBatch], length: int, splits: int) -> Iterator[pa.RecordBatch]:
+    """Surroundings split once more; ``at`` is where the last window of each can start."""
+    wide, width = WIDTHS[splits - 1 : splits + 1]
     for batch in batches:
         for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "places"))):
-            at, starts, stops = np.array([(q, x["start"], x["stop"]) for x in places for q in (x["at"], x["at"] - width)]).T
+            at, starts, stops = np.array([(q, x["start"], x["stop"]) for x in places for q in range(x["at"], x["at"] - wide, -width)]).T
             first, last = np.maximum(starts, at - width + 1), np.minimum(stops - length, at)
             own = first <= last
             yield _hashed(doc_id, text.encode(), at[own], first[own], last[own] + length, length - width + 1)
@@ -101,7 +104,7 @@ def _halves(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Itera
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Front-coded runs of suffixes, each with the bytes before it.
 
-    Surroundings that were halved equally often have ``parts`` parts of their own.
+    Surroundings that were split equally often have ``parts`` parts of their own.
     """
     by_part: dict[int, list[tuple[bytes, bytes, int, int, bool]]] = defaultdict(list)
     size = 0
@@ -129,9 +132,9 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
         for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "places"))):
             raw = text.encode()
             for place in places:
-                p, halved = place["at"], place["halved"]
-                shared = length - (REACH >> halved) + 1
-                part = halved * parts + xxhash.xxh3_64_intdigest(raw[p : p + shared]) % parts
+                p, splits = place["at"], place["splits"]
+                shared = length - WIDTHS[splits] + 1
+                part = splits * parts + xxhash.xxh3_64_intdigest(raw[p : p + shared]) % parts
                 by_part[part].append((raw[p : place["stop"]], raw[place["start"] : p][::-1], doc_id, p, place["twice"]))
                 size += length + REACH
                 if size > RUN_BYTES:
@@ -191,7 +194,7 @@ def _merged(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Itera
                         found.append((doc_id, at - back, at + ahead))
 
         for shared, right, run in merge([read_run(r["shared"], zstandard.decompress(r["rest"]), r["sizes"]) for r in rows]):
-            if shared <= length - (REACH >> part // parts):
+            if shared <= length - WIDTHS[part // parts]:
                 close()
                 group = []
             group.append((shared, right, next(befores[run]), next(places[run])))
@@ -227,7 +230,7 @@ def compare_surroundings(places: DataFrame) -> tuple[DataFrame, DataFrame, DataF
 
 
 def _with_places(texts: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """Texts with their places; as many as the text has anchors, or halves of their surroundings."""
+    """Texts with their places; as many as the text has anchors, or more where surroundings were split."""
     own = places.groupBy("id").agg(F.collect_list(F.struct("at", "start", "stop", *columns)).alias("places"))
     return texts.join(stored(own, "suffix-places"), "id")
 
@@ -242,15 +245,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     texts = docs.filter(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     places = texts.mapInArrow(lambda batches: _surroundings(batches, length), PLACES)
     spans, few, crowded = compare_surroundings(places)
-    few, halved = few.withColumn("halved", F.lit(0)), 0
+    few, splits = few.withColumn("splits", F.lit(0)), 0
     while not crowded.isEmpty():
-        halved += 1
-        places = _with_places(texts, crowded).mapInArrow(partial(_halves, length=length, width=REACH >> halved), PLACES)
+        splits += 1
+        places = _with_places(texts, crowded).mapInArrow(partial(_split, length=length, splits=splits), PLACES)
         whole, less, crowded = compare_surroundings(places)
-        spans, few = spans.unionByName(whole), few.unionByName(less.withColumn("halved", F.lit(halved)))
+        spans, few = spans.unionByName(whole), few.unionByName(less.withColumn("splits", F.lit(splits)))
 
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = _with_places(texts, few, "halved", "twice").mapInArrow(
+    runs = _with_places(texts, few, "splits", "twice").mapInArrow(
         lambda batches: _sorted_runs(batches, length, parts),
         "part int, shared array<int>, sizes array<int>, rest binary, before binary, befores array<int>, ids array<long>, at array<int>, twice array<boolean>",
     )

@@ -8,7 +8,7 @@ from collections import Counter
 from gridstrip.llm import suffix_dedup
 
 
-def test_crowded_strings_are_halved_before_they_are_merged(spark, monkeypatch):
+def test_crowded_strings_are_split_before_they_are_merged(spark, monkeypatch):
     # Made-up texts around one passage; some share a few bytes next to it as well.
     draw = random.Random(9)
     letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
