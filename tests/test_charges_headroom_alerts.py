@@ -119,6 +119,20 @@ def test_headroom_as_of_and_zero_tariff(spark):
     assert got["C"] == (-0.05, 0.0)
 
 
+def test_offers_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([offer("A", 80, dt.datetime(2026, 6, 10, 9))], OFFERS).write.parquet(f"{tmp_path}/offers")
+    spark.createDataFrame([tariff("A", 0.1, dt.datetime(2026, 6, 1, 9), dt.date(2026, 6, 1))], TARIFFS).write.parquet(f"{tmp_path}/tariffs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        df = headroom.compute_headroom(spark.read.parquet(f"{tmp_path}/offers"), spark.read.parquet(f"{tmp_path}/tariffs"))
+        assert len(df.collect()) == 1
+        # The plan as it ran, broadcasts chosen on the way included.
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_zero_tariff_with_positive_headroom_has_no_percent(spark):
     offers = spark.createDataFrame([offer("N", -10)], OFFERS)
     tariffs = spark.createDataFrame([tariff("N", 0, dt.datetime(2026, 6, 1, 9), dt.date(2026, 6, 1))], TARIFFS)
