@@ -56,3 +56,11 @@ def test_records_keep_the_columns_of_their_family(spark, sf0001):
     offers = records.where(F.col("`Curve Type`") == "matrix")
     assert offers.count() and offers.where("`Term (Months)` is null").count() <= store.matrix_offers.where("term is null").count()
     assert records.where("`Curve Type` = 'energy' and COB is null").isEmpty()
+
+
+def test_values_are_shuffled_once(spark):
+    rows = spark.range(6).select((F.col("id") % 2).alias("key"), F.concat(F.lit("s"), (F.col("id") % 3).cast("string")).alias("label"), F.col("id").alias("data"))
+    wide = reshape.pivot_curves(rows, ["key"], ["label"])
+    assert {r.key: r.cells for r in wide.collect()} == {0: {"s0": 0, "s1": 4, "s2": 2}, 1: {"s0": 3, "s1": 1, "s2": 5}}
+    initial = wide._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert initial.count("Exchange hashpartitioning") == 1
