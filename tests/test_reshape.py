@@ -64,3 +64,11 @@ def test_values_are_shuffled_once(spark):
     assert {r.key: r.cells for r in wide.collect()} == {0: {"s0": 0, "s1": 4, "s2": 2}, 1: {"s0": 3, "s1": 1, "s2": 5}}
     initial = wide._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert initial.count("Exchange hashpartitioning") == 1
+
+
+def test_records_are_stored_compressed(spark, tmp_path):
+    rows = spark.range(5).select(F.lit("energy").alias("family"), F.lit("ERCOT").alias("market"), F.col("id").alias("data"))
+    exports.write_records(rows, f"{tmp_path}/records")
+    files = [f.name for f in tmp_path.glob("records/Curve Type=energy/ISO=ERCOT/part-*")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert sorted(r.Value for r in spark.read.json(f"{tmp_path}/records").collect()) == [*range(5)]
